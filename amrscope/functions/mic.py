@@ -14,7 +14,8 @@ MIC_FLOOR = 1e-6
 def log2_mic(mic: Column | str) -> Column:
     """log2 of the MIC clipped at ``MIC_FLOOR`` (no censoring shift)."""
     c = F.col(mic) if isinstance(mic, str) else mic
-    return F.log2(F.greatest(c, F.lit(MIC_FLOOR)))
+    # greatest() skips NULLs, so a missing MIC must be guarded explicitly.
+    return F.when(c.isNotNull(), F.log2(F.greatest(c, F.lit(MIC_FLOOR))))
 
 
 def censor_shift(sign: Column | str) -> Column:
