@@ -1 +1,81 @@
-"""Split and weighting jobs."""
+"""Split, weighting and scaling jobs over one drug's feature table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from amrscope.operators import splits as sp
+from amrscope.operators.joins import assembly_links, taxonomy_lookup
+from amrscope.functions.text import species_of
+from amrscope.plans.evaluation import fold_of
+from amrscope.plans.genomes import build_feature_matrix, gene_prevalence
+from amrscope.sources.tables import read_table
+
+
+def stratified_holdout(spark: SparkSession, base_dir: str, drug: str = "tobraxin", frac: float = 0.2,
+                       seed: int = 42) -> DataFrame:
+    """Class-proportional held-out set and modelling pool."""
+    return sp.stratified_holdout(build_feature_matrix(spark, base_dir, drug), frac, seed)
+
+
+def benchmark_subset(spark: SparkSession, base_dir: str, drug: str = "tobraxin", subset: float = 0.6,
+                     train: float = 0.7, seed: int = 42) -> DataFrame:
+    """Stratified benchmarking subset of the pool, split into train and test."""
+    pool = stratified_holdout(spark, base_dir, drug, seed=seed).filter(F.col("split") == "pool")
+    return sp.benchmark_subset(pool, subset, train, seed)
+
+
+def stratified_folds(spark: SparkSession, base_dir: str, drug: str = "tobraxin", k: int = 5,
+                     seed: int = 42) -> DataFrame:
+    """k class-stratified cross-validation folds."""
+    return sp.stratified_folds(build_feature_matrix(spark, base_dir, drug), k, seed)
+
+
+def _links(spark, base_dir):
+    return assembly_links(read_table(spark, base_dir, "assembly_links"))
+
+
+def _genus(spark, base_dir):
+    ast = read_table(spark, base_dir, "ast_records")
+    iso = ast.select("biosample", species_of("scientific_name").alias("species"))
+    tax = taxonomy_lookup(read_table(spark, base_dir, "taxonomy")).select(
+        F.col("name").alias("species"), "genus")
+    return iso.join(tax, on="species", how="inner").select("biosample", "genus")
+
+
+def group_split(spark: SparkSession, base_dir: str, drug: str = "tobraxin", group_by: str = "geo_country",
+                frac: float = 0.2, seed: int = 42) -> DataFrame:
+    """Whole groups (country, or genus) to train or test."""
+    source = _genus(spark, base_dir) if group_by == "genus" else read_table(spark, base_dir, "ast_records")
+    groups = sp.genome_attribute(_links(spark, base_dir), source, group_by)
+    return sp.group_split(build_feature_matrix(spark, base_dir, drug), groups, frac, seed)
+
+
+def temporal_split(spark: SparkSession, base_dir: str, drug: str = "tobraxin", cutoff: int = 2022) -> DataFrame:
+    """Earlier isolates train, later isolates test."""
+    return sp.temporal_split(build_feature_matrix(spark, base_dir, drug), _links(spark, base_dir),
+                             read_table(spark, base_dir, "ast_records"), cutoff)
+
+
+def attribute_split(spark: SparkSession, base_dir: str, drug: str = "tobraxin", attribute: str = "geo_country",
+                    values: Sequence[str] = ("India",)) -> DataFrame:
+    """Genomes with a chosen attribute value form the test set."""
+    attr = sp.genome_attribute(_links(spark, base_dir), read_table(spark, base_dir, "ast_records"), attribute)
+    return sp.attribute_split(build_feature_matrix(spark, base_dir, drug), attr, values)
+
+
+def class_weights(spark: SparkSession, base_dir: str, drug: str = "tobraxin") -> DataFrame:
+    """Sample weight per genome under the three weighting modes."""
+    return sp.class_weights(build_feature_matrix(spark, base_dir, drug))
+
+
+def standardize_features(spark: SparkSession, base_dir: str, drug: str = "tobraxin", fold: int = 0) -> DataFrame:
+    """Per-gene centring and scaling fitted on the genomes outside ``fold``."""
+    matrix = build_feature_matrix(spark, base_dir, drug)
+    folds = fold_of(spark, base_dir, drug)
+    train = matrix.join(folds.filter(F.col("fold") != fold), on="assembly_accession", how="left_semi")
+    genes = gene_prevalence(spark, base_dir).filter(F.col("kept"))
+    return sp.feature_scaling(train, genes)
