@@ -1 +1,250 @@
-"""Model fitting jobs."""
+"""Modelling jobs: fit classifier families on one drug's genome x gene
+table, benchmark them, compare feature sets, and predict by nearest
+genomes.
+
+Every job draws its rows from the drug's feature table
+(:func:`amrscope.plans.genomes.build_feature_matrix`) and its seeded
+train/test split (:func:`amrscope.plans.splits.benchmark_subset`); models
+are fitted on training genomes only.  Side outputs (score tables, feature
+importances, saved models) go below :func:`amrscope.session.output_path`.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from amrscope.models import custom
+from amrscope.models.benchmark import benchmark, run_presets, scored_union
+from amrscope.models.design import KEY, Design
+from amrscope.models.neighbours import knn_predict
+from amrscope.models.presets import FAMILIES, fit_preset
+from amrscope.operators import genes, splits as sp
+from amrscope.plans.cohort import attach_assemblies, class_drugs
+from amrscope.plans.evaluation import fold_of
+from amrscope.plans.genomes import build_feature_matrix, gene_prevalence, presence_pairs, searched_genomes
+from amrscope.plans.splits import benchmark_subset
+from amrscope.session import output_path
+from amrscope.operators import labels as lab
+from amrscope.operators.evaluation import metric_columns
+from amrscope.models.benchmark import model_metrics
+
+DRUG = "tobraxin"
+
+
+def kept_vocabulary(spark: SparkSession, base_dir: str, lo: float | None = 0.01,
+                    hi: float | None = 0.99) -> list[str]:
+    """The kept genes (prevalence over all genomes), sorted: the feature order."""
+    prev = gene_prevalence(spark, base_dir, lo, hi)
+    return [r.gene for r in prev.filter(F.col("kept")).select("gene").orderBy("gene").collect()]
+
+
+def drug_design(spark: SparkSession, base_dir: str, drug: str = DRUG, lo: float | None = 0.01,
+                hi: float | None = 0.99, seed: int = 42) -> Design:
+    """Train and test genomes of the drug's benchmarking subset."""
+    matrix = build_feature_matrix(spark, base_dir, drug, lo, hi)
+    parts = benchmark_subset(spark, base_dir, drug, seed=seed).select(KEY, "part")
+    rows = matrix.join(parts, on=KEY, how="inner")
+    return Design.build(rows.filter(F.col("part") == "train"), rows.filter(F.col("part") == "test"),
+                        kept_vocabulary(spark, base_dir, lo, hi))
+
+
+def _family(spark: SparkSession, base_dir: str, drug: str, family: str) -> DataFrame:
+    d = drug_design(spark, base_dir, drug)
+    fitted = [fit_preset(name, d) for name in FAMILIES[family]]
+    return scored_union(fitted)
+
+
+def fit_naive_bayes(spark: SparkSession, base_dir: str, drug: str = DRUG) -> DataFrame:
+    """Gaussian, Bernoulli, complement and multinomial naive Bayes scores
+    of the held-out genomes."""
+    return _family(spark, base_dir, drug, "naive_bayes").select("model_name", KEY, "y", "prob", "y_pred")
+
+
+def fit_linear_models(spark: SparkSession, base_dir: str, drug: str = DRUG) -> DataFrame:
+    """Class-balanced L2/L1 logistic, ridge, hinge and linear-margin scores
+    (probability for logistic models, margin otherwise)."""
+    scored = _family(spark, base_dir, drug, "linear")
+    return scored.select("model_name", KEY, "y", F.coalesce("prob", "margin").alias("score"), "y_pred")
+
+
+def fit_tree_ensembles(spark: SparkSession, base_dir: str, drug: str = DRUG,
+                       out_dir: str | None = None) -> DataFrame:
+    """Decision tree, balanced forest, bagging and boosting scores; the
+    feature importances of every model are written as a side table."""
+    d = drug_design(spark, base_dir, drug)
+    fitted = [fit_preset(name, d) for name in FAMILIES["trees"]]
+    rows = [(f.name, g, v) for f in fitted for g, v in f.importances]
+    spark.createDataFrame(rows, "model_name string, gene string, importance double").write.mode(
+        "overwrite").parquet(out_dir or output_path(spark, "tree-importances"))
+    return scored_union(fitted).select("model_name", KEY, "y", "prob", "y_pred")
+
+
+def fit_adaboost(spark: SparkSession, base_dir: str, drug: str = DRUG, rounds: int = 100,
+                 out_dir: str | None = None) -> DataFrame:
+    """The boosted stumps, one row per round; test scores go to a side table."""
+    d = drug_design(spark, base_dir, drug)
+    stumps = custom.fit_stumps(spark, d.train, rounds=rounds)
+    custom.stump_scores(spark, stumps, d.test).write.mode("overwrite").parquet(
+        out_dir or output_path(spark, "adaboost-scores"))
+    return spark.createDataFrame(
+        [(s["round"], s["gene"], s["weighted_error"], s["alpha"]) for s in stumps],
+        "round int, gene string, weighted_error double, alpha double")
+
+
+def fit_discriminant(spark: SparkSession, base_dir: str, drug: str = DRUG) -> DataFrame:
+    """Linear and quadratic discriminant scores; a variant that cannot be
+    fitted gives one row with its error text."""
+    d = drug_design(spark, base_dir, drug)
+    fitted, errors = run_presets(d, FAMILIES["discriminant"])
+    scored = scored_union(fitted)
+    cols = "model_name string, assembly_accession string, y int, prob double, y_pred int, error string"
+    failed = spark.createDataFrame([(n, None, None, None, None, e) for n, e in errors.items()], cols)
+    if scored is None:
+        return failed
+    ok = scored.select("model_name", KEY, "y", "prob", "y_pred", F.lit(None).cast("string").alias("error"))
+    return ok.unionByName(failed)
+
+
+def fit_mlp(spark: SparkSession, base_dir: str, drug: str = DRUG) -> DataFrame:
+    """Feed-forward networks (100) and (100, 50) on scaled features."""
+    return _family(spark, base_dir, drug, "neural").select("model_name", KEY, "y", "prob", "y_pred")
+
+
+# ------------------------------------------------------------ neighbours
+
+def _knn_rows(spark: SparkSession, base_dir: str, drug: str) -> DataFrame:
+    folds = fold_of(spark, base_dir, drug)
+    return build_feature_matrix(spark, base_dir, drug).join(folds, on=KEY, how="inner")
+
+
+def knn_classify(spark: SparkSession, base_dir: str, drug: str = DRUG,
+                 ks: Sequence[int] = (3, 5, 9)) -> DataFrame:
+    """Cross-validated k-nearest-genome votes (exact neighbours) for each k."""
+    rows = _knn_rows(spark, base_dir, drug).checkpoint()
+    votes = knn_predict(rows, rows, ks, exact=True)
+    return (votes.join(rows.select(KEY, "y"), on=KEY, how="inner")
+                 .select(KEY, "k", "fold", "y", "prob", "y_pred"))
+
+
+def knn_classify_approx(spark: SparkSession, base_dir: str, drug: str = DRUG, k: int = 5,
+                        radius: int = 2) -> DataFrame:
+    """Cross-validated k-nearest-genome votes with neighbours searched
+    within a bounded radius (one candidate round)."""
+    rows = _knn_rows(spark, base_dir, drug).checkpoint()
+    votes = knn_predict(rows, rows, [k], exact=False, radius=radius)
+    return (votes.join(rows.select(KEY, "y"), on=KEY, how="inner")
+                 .select(KEY, "fold", "y", "prob", "y_pred"))
+
+
+# ----------------------------------------------------------- benchmarks
+
+def benchmark_models(spark: SparkSession, base_dir: str, drug: str = DRUG,
+                     presets: Sequence[str] | None = None, out_dir: str | None = None) -> DataFrame:
+    """Every preset fitted on the drug's training genomes and scored on its
+    test genomes; the per-preset table is written and returned."""
+    table, _ = benchmark(spark, drug_design(spark, base_dir, drug), presets)
+    table = table.checkpoint()
+    table.write.mode("overwrite").parquet(out_dir or output_path(spark, "benchmark-scores"))
+    return table
+
+
+def _group_design(matrix: DataFrame, seed: int) -> Design | None:
+    holdout = sp.stratified_holdout(matrix, 0.2, seed).filter(F.col("split") == "pool")
+    parts = sp.benchmark_subset(holdout, 0.6, 0.7, seed).select(KEY, "part")
+    rows = matrix.join(parts, on=KEY, how="inner")
+    return rows
+
+
+def benchmark_by_drug(spark: SparkSession, base_dir: str, drug_class: str = "aminoglycoside",
+                      min_n: int = 30, presets: Sequence[str] | None = None, pooled: bool = True,
+                      seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Presets benchmarked per primary drug of a pooled class.
+
+    Genomes belong to their primary drug's group only.  Groups below
+    ``min_n`` genomes are reported as skipped; ``warn`` flags a minority /
+    majority class ratio below 0.2.  The pooled benchmark (all groups
+    together) and the per-drug table are written as side tables.
+    """
+    pool = lab.pool_labels(attach_assemblies(spark, base_dir), class_drugs(spark, base_dir, drug_class),
+                           searched_genomes(spark, base_dir)).checkpoint()
+    vocab = kept_vocabulary(spark, base_dir)
+    kept = spark.createDataFrame([(g,) for g in vocab], "gene string")
+    matrix = genes.feature_matrix(searched_genomes(spark, base_dir), presence_pairs(spark, base_dir), kept,
+                                  pool.select(KEY, "y"))
+    matrix = matrix.join(pool.select(KEY, "primary_drug"), on=KEY, how="inner").checkpoint()
+    groups = matrix.groupBy("primary_drug").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("y") == 1).alias("pos")).orderBy("primary_drug").collect()
+    base = out_dir or output_path(spark, "benchmark-by-drug")
+    skipped, tables = [], []
+    for g in groups:
+        ratio = min(g.pos, g.n - g.pos) / max(g.pos, g.n - g.pos) if g.n else 0.0
+        if g.n < min_n:
+            skipped.append((g.primary_drug, g.n, ratio < 0.2))
+            continue
+        rows = _group_design(matrix.filter(F.col("primary_drug") == g.primary_drug), seed)
+        d = Design.build(rows.filter(F.col("part") == "train"), rows.filter(F.col("part") == "test"), vocab)
+        table, _ = benchmark(spark, d, presets)
+        tables.append(table.select(F.lit(g.primary_drug).alias("primary_drug"), "*",
+                                   F.lit(g.n).cast("bigint").alias("n_genomes"),
+                                   F.lit(ratio < 0.2).alias("warn")).checkpoint())
+    if pooled:
+        rows = _group_design(matrix, seed)
+        d = Design.build(rows.filter(F.col("part") == "train"), rows.filter(F.col("part") == "test"), vocab)
+        benchmark(spark, d, presets)[0].write.mode("overwrite").parquet(f"{base}/pooled")
+    cols = ("primary_drug string, model_name string, n_genomes bigint, auc double, macro_f1 double, "
+            "vme_pct double, me_pct double, warn boolean, skipped boolean")
+    out = spark.createDataFrame([(p, None, n, None, None, None, None, w, True) for p, n, w in skipped], cols)
+    for t in tables:
+        out = out.unionByName(t.select("primary_drug", "model_name", "n_genomes", "auc", "macro_f1", "vme_pct",
+                                       "me_pct", "warn", F.lit(False).alias("skipped")))
+    out = out.checkpoint()
+    out.write.mode("overwrite").parquet(f"{base}/per_drug")
+    return out
+
+
+FEATURE_SETS = (("prev_05_95", 0.05, 0.95), ("prev_01_99", 0.01, 0.99), ("all_genes", None, None))
+WEIGHTINGS = ("none", "pos_weight", "balanced")
+
+
+def compare_feature_sets(spark: SparkSession, base_dir: str, drug: str = DRUG,
+                         feature_sets: Sequence[tuple[str, float | None, float | None]] = FEATURE_SETS,
+                         weightings: Sequence[str] = WEIGHTINGS, n_trees: int = 100,
+                         seed: int = 42) -> DataFrame:
+    """Boosted trees for every feature set x weighting mode, with the best
+    per set (highest AUC, ties by weighting name) and overall."""
+    from pyspark.ml.classification import GBTClassifier
+
+    from amrscope.models.design import positive_probability
+
+    results = []
+    for set_name, lo, hi in feature_sets:
+        d = drug_design(spark, base_dir, drug, lo, hi, seed)
+        weights = sp.class_weights(d.train.select(KEY, "y"), list(weightings))
+        for mode in weightings:
+            wt = weights.filter(F.col("mode") == mode).select(KEY, F.col("weight").alias("w"))
+            train = d.train.join(wt, on=KEY, how="inner").withColumn("label", F.col("y").cast("double"))
+            model = GBTClassifier(featuresCol="x", labelCol="label", weightCol="w", maxIter=n_trees,
+                                  maxDepth=3, stepSize=0.1, seed=seed).fit(train)
+            p = positive_probability("probability")
+            scored = model.transform(d.test).select(
+                KEY, "y", p.alias("prob"), F.lit(None).cast("double").alias("margin"),
+                F.when(p >= 0.5, 1).otherwise(0).alias("y_pred"))
+            results.append(scored.withColumn("feature_set", F.lit(set_name)).withColumn("weighting", F.lit(mode))
+                           .withColumn("n_features", F.lit(d.n_features).cast("bigint")).checkpoint())
+    allrows = results[0]
+    for r in results[1:]:
+        allrows = allrows.unionByName(r)
+    by = ["feature_set", "weighting", "n_features"]
+    m = model_metrics(allrows.withColumn("model_name", F.lit("gbt")), by)
+    from pyspark.sql import Window
+
+    in_set = Window.partitionBy("feature_set").orderBy(F.desc_nulls_last("auc"), "weighting")
+    overall = Window.orderBy(F.desc_nulls_last("auc"), "feature_set", "weighting")
+    # one row per feature set x weighting: a handful of rows, so one window over all is fine
+    return m.select("feature_set", "weighting", "n_features", "auc", "macro_f1", "vme_pct", "me_pct",
+                    "vme_pass", "me_pass",
+                    (F.row_number().over(in_set) == 1).alias("best_in_set"),
+                    (F.row_number().over(overall) == 1).alias("best_overall"))

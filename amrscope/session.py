@@ -52,3 +52,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def output_path(spark: SparkSession, purpose: str) -> str:
+    """A new folder for a job's side outputs (score tables, importances,
+    saved models): below ``amrscope.output.dir`` when set, else below the
+    shared checkpoint folder."""
+    root = spark.conf.get("amrscope.output.dir", None)
+    base = root.rstrip("/") if root else f"{checkpoint_root(spark)}/outputs"
+    return f"{base}/{purpose}-{uuid.uuid4().hex}"
