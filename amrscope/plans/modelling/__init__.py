@@ -41,14 +41,24 @@ def kept_vocabulary(spark: SparkSession, base_dir: str, lo: float | None = 0.01,
     return [r.gene for r in prev.filter(F.col("kept")).select("gene").orderBy("gene").collect()]
 
 
+def split_design(matrix: DataFrame, vocab: list[str], seed: int = 42) -> Design:
+    """Train and test genomes of a feature table's benchmarking subset: the
+    stratified pool (80%), then a 60% subset of it split 70/30."""
+    pool = sp.stratified_holdout(matrix, 0.2, seed).filter(F.col("split") == "pool")
+    parts = sp.benchmark_subset(pool, 0.6, 0.7, seed).select(KEY, "part")
+    rows = matrix.join(parts, on=KEY, how="inner")
+    return Design.build(rows.filter(F.col("part") == "train"), rows.filter(F.col("part") == "test"), vocab)
+
+
 def drug_design(spark: SparkSession, base_dir: str, drug: str = DRUG, lo: float | None = 0.01,
                 hi: float | None = 0.99, seed: int = 42) -> Design:
-    """Train and test genomes of the drug's benchmarking subset."""
-    matrix = build_feature_matrix(spark, base_dir, drug, lo, hi)
-    parts = benchmark_subset(spark, base_dir, drug, seed=seed).select(KEY, "part")
-    rows = matrix.join(parts, on=KEY, how="inner")
-    return Design.build(rows.filter(F.col("part") == "train"), rows.filter(F.col("part") == "test"),
-                        kept_vocabulary(spark, base_dir, lo, hi))
+    """Train and test genomes of the drug's benchmarking subset.
+
+    The feature table is computed once and checkpointed; the split, the
+    vocabulary and both designs read that copy.
+    """
+    matrix = build_feature_matrix(spark, base_dir, drug, lo, hi).checkpoint()
+    return split_design(matrix, kept_vocabulary(spark, base_dir, lo, hi), seed)
 
 
 def _family(spark: SparkSession, base_dir: str, drug: str, family: str) -> DataFrame:
@@ -151,13 +161,6 @@ def benchmark_models(spark: SparkSession, base_dir: str, drug: str = DRUG,
     return table
 
 
-def _group_design(matrix: DataFrame, seed: int) -> Design | None:
-    holdout = sp.stratified_holdout(matrix, 0.2, seed).filter(F.col("split") == "pool")
-    parts = sp.benchmark_subset(holdout, 0.6, 0.7, seed).select(KEY, "part")
-    rows = matrix.join(parts, on=KEY, how="inner")
-    return rows
-
-
 def benchmark_by_drug(spark: SparkSession, base_dir: str, drug_class: str = "aminoglycoside",
                       min_n: int = 30, presets: Sequence[str] | None = None, pooled: bool = True,
                       seed: int = 42, out_dir: str | None = None) -> DataFrame:
@@ -184,15 +187,13 @@ def benchmark_by_drug(spark: SparkSession, base_dir: str, drug_class: str = "ami
         if g.n < min_n:
             skipped.append((g.primary_drug, g.n, ratio < 0.2))
             continue
-        rows = _group_design(matrix.filter(F.col("primary_drug") == g.primary_drug), seed)
-        d = Design.build(rows.filter(F.col("part") == "train"), rows.filter(F.col("part") == "test"), vocab)
+        d = split_design(matrix.filter(F.col("primary_drug") == g.primary_drug), vocab, seed)
         table, _ = benchmark(spark, d, presets)
         tables.append(table.select(F.lit(g.primary_drug).alias("primary_drug"), "*",
                                    F.lit(g.n).cast("bigint").alias("n_genomes"),
                                    F.lit(ratio < 0.2).alias("warn")).checkpoint())
     if pooled:
-        rows = _group_design(matrix, seed)
-        d = Design.build(rows.filter(F.col("part") == "train"), rows.filter(F.col("part") == "test"), vocab)
+        d = split_design(matrix, vocab, seed)
         benchmark(spark, d, presets)[0].write.mode("overwrite").parquet(f"{base}/pooled")
     cols = ("primary_drug string, model_name string, n_genomes bigint, auc double, macro_f1 double, "
             "vme_pct double, me_pct double, warn boolean, skipped boolean")
