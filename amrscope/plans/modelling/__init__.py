@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from amrscope.models import custom
 from amrscope.models.benchmark import benchmark, run_presets, scored_union
-from amrscope.models.design import KEY, Design
+from amrscope.models import tuning
+from amrscope.models.design import KEY, Design, binary_vectors
 from amrscope.models.neighbours import knn_predict
 from amrscope.models.presets import FAMILIES, fit_preset
 from amrscope.operators import genes, splits as sp
@@ -27,6 +28,7 @@ from amrscope.plans.evaluation import fold_of
 from amrscope.plans.genomes import build_feature_matrix, gene_prevalence, presence_pairs, searched_genomes
 from amrscope.plans.splits import benchmark_subset
 from amrscope.session import output_path
+from amrscope.operators import evaluation as ev
 from amrscope.operators import labels as lab
 from amrscope.operators.evaluation import metric_columns
 from amrscope.models.benchmark import model_metrics
@@ -249,3 +251,183 @@ def compare_feature_sets(spark: SparkSession, base_dir: str, drug: str = DRUG,
                     "vme_pass", "me_pass",
                     (F.row_number().over(in_set) == 1).alias("best_in_set"),
                     (F.row_number().over(overall) == 1).alias("best_overall"))
+
+
+# ------------------------------------------------------- boosted-tree search
+
+OUTER_K = 5
+INNER_K = 3
+SEARCH_MODEL = "tuned_gbt"
+
+
+def _search_rows(spark: SparkSession, base_dir: str, drug: str, outer_k: int, seed: int) -> DataFrame:
+    """``assembly_accession, x, y, fold``: the drug's genomes as 0/1 vectors
+    over the kept genes with their outer stratified fold, checkpointed
+    because every trial scans them."""
+    matrix = build_feature_matrix(spark, base_dir, drug).checkpoint()
+    vocab = kept_vocabulary(spark, base_dir)
+    folds = sp.stratified_folds(matrix, outer_k, seed).select(KEY, "fold")
+    vectors = binary_vectors(matrix.select(KEY, "features", "y"), vocab)
+    return vectors.join(folds, on=KEY, how="inner").select(KEY, "x", "y", "fold").checkpoint()
+
+
+def _inner_folds(train: DataFrame, inner_k: int, seed: int) -> DataFrame:
+    return sp.stratified_folds(train.select(KEY, "y"), inner_k, seed, salt="inner").select(KEY, "fold")
+
+
+TRIAL_COLUMNS = ("trial int, params map<string,double>, objective double, mean_auc double, "
+                 "mean_vme double, pruned boolean, best boolean")
+
+
+def trial_table(spark: SparkSession, trials: list, penalty: float = 2.0) -> DataFrame:
+    """One row per trial; a pruned trial has no objective."""
+    best = tuning.best_trial(trials, penalty).number
+    rows = [(t.number, {k: float(v) for k, v in t.params.items()},
+             None if t.pruned else t.objective(penalty), tuning.mean_or_none(t.aucs),
+             tuning.mean_or_none(t.vmes), t.pruned, t.number == best) for t in trials]
+    return spark.createDataFrame(rows, TRIAL_COLUMNS)
+
+
+def tune_hyperparameters(spark: SparkSession, base_dir: str, drug: str = DRUG, outer_fold: int = 0,
+                         n_trials: int = 100, outer_k: int = OUTER_K, inner_k: int = INNER_K,
+                         penalty: float = 2.0, seed: int = 42, parallelism: int = 8,
+                         settings: list[dict[str, float]] | None = None) -> DataFrame:
+    """Seeded boosted-tree search on the training genomes of one outer fold.
+
+    Each trial is scored by inner stratified folds (mean AUC minus
+    ``penalty`` x mean very-major-error fraction at p >= 0.5); poor trials
+    are pruned by the running-median rule.  Fits are distributed MLlib
+    jobs, ``parallelism`` trials at a time.
+    """
+    rows = _search_rows(spark, base_dir, drug, outer_k, seed)
+    train = rows.filter(F.col("fold") != outer_fold).select(KEY, "x", "y")
+    trials = tuning.tune(train, _inner_folds(train, inner_k, seed), n_trials, inner_k, penalty, seed,
+                         parallelism=parallelism, settings=settings)
+    return trial_table(spark, trials, penalty)
+
+
+def _as_predictions(scored: DataFrame, drug: str, model: str = SEARCH_MODEL) -> DataFrame:
+    """Scores in the layout of the predictions table, for the evaluation
+    operators."""
+    return scored.select(F.lit(model).alias("model_name"), F.lit(drug).alias("antibiotic"),
+                         F.col("fold").cast("int").alias("fold"), KEY, F.col("y").alias("y_true"),
+                         F.col("prob").alias("prob_resistant"), F.lit(None).cast("double").alias("margin"),
+                         "y_pred")
+
+
+def _fit_boosted(train: DataFrame, params: dict[str, float], seed: int):
+    weight = tuning.positive_weight(train)
+    return tuning.boosted_trees(params, seed).fit(tuning.with_positive_weight(train, F.lit(weight)))
+
+
+def nested_cv(spark: SparkSession, base_dir: str, drug: str = DRUG, outer_k: int = OUTER_K,
+              inner_k: int = INNER_K, n_trials: int = 100, penalty: float = 2.0, seed: int = 42,
+              parallelism: int = 8, settings: list[dict[str, float]] | None = None,
+              out_dir: str | None = None) -> DataFrame:
+    """Tune inside each outer fold, refit the best setting on that fold's
+    training genomes and score its held-out genomes.
+
+    The search of fold ``f`` sees only genomes outside ``f``.  Side tables:
+    ``fold_scores`` (genome scores), ``fold_params`` and ``summary`` (mean
+    and sample sd of seven metrics with error gates on the means).
+    """
+    rows = _search_rows(spark, base_dir, drug, outer_k, seed)
+    base = out_dir or output_path(spark, "nested-cv")
+    chosen, scored = [], None
+    for f in range(outer_k):
+        train = rows.filter(F.col("fold") != f).select(KEY, "x", "y")
+        test = rows.filter(F.col("fold") == f).select(KEY, "x", "y")
+        trials = tuning.tune(train, _inner_folds(train, inner_k, seed), n_trials, inner_k, penalty, seed,
+                             parallelism=parallelism, settings=settings)
+        best = tuning.best_trial(trials, penalty)
+        model = _fit_boosted(train, best.params, seed)
+        part = tuning.score(model, test).withColumn("fold", F.lit(f)).checkpoint()
+        scored = part if scored is None else scored.unionByName(part)
+        chosen.append((f, {k: float(v) for k, v in best.params.items()}))
+    preds = _as_predictions(scored, drug).checkpoint()
+    preds.write.mode("overwrite").parquet(f"{base}/fold_scores")
+    params = spark.createDataFrame(chosen, "fold int, params map<string,double>")
+    params.write.mode("overwrite").parquet(f"{base}/fold_params")
+    ev.cv_summary(preds).write.mode("overwrite").parquet(f"{base}/summary")
+    sizes = rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"))
+    total = rows.select(F.count(F.lit(1))).scalar()
+    metrics = ev.binary_metrics(preds).join(ev.roc_auc(preds).select(*ev.GROUP, "auc"), on=list(ev.GROUP),
+                                            how="left")
+    return (metrics.join(sizes, on="fold", how="inner").join(params, on="fold", how="inner")
+            .select(F.col("fold").cast("int").alias("fold"), (total - F.col("n_test")).cast("bigint").alias("n_train"),
+                    F.col("n_test").cast("bigint").alias("n_test"), "params",
+                    *[F.col(m).cast("double").alias(m) for m in ev.CV_METRICS]))
+
+
+def consensus_of(fold_params: DataFrame) -> DataFrame:
+    """One setting from the folds' settings: integer-valued settings by mode
+    (smallest on ties), real-valued ones by median.  ``param, value, rule,
+    n_folds``."""
+    long = fold_params.select("fold", F.explode("params").alias("param", "value"))
+    is_int = F.col("param").isin(*tuning.INT_PARAMS)
+    counts = long.filter(is_int).groupBy("param", "value").agg(F.count(F.lit(1)).alias("n"))
+    modes = counts.groupBy("param").agg(
+        F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("value").alias("v"))).alias("m"),
+        F.sum("n").alias("n_folds")).select("param", F.col("m.v").alias("value"), F.lit("mode").alias("rule"),
+                                             "n_folds")
+    medians = long.filter(~is_int).groupBy("param").agg(
+        F.median("value").alias("value"), F.count(F.lit(1)).alias("n_folds")).select(
+        "param", "value", F.lit("median").alias("rule"), "n_folds")
+    return modes.unionByName(medians).select("param", F.col("value").cast("double").alias("value"), "rule",
+                                            F.col("n_folds").cast("bigint").alias("n_folds"))
+
+
+def consensus_params(spark: SparkSession, base_dir: str, drug: str = DRUG,
+                     fold_params: DataFrame | None = None, **search) -> DataFrame:
+    """The final setting from nested cross-validation's fold settings
+    (``fold, params``); runs the nested search when none are given."""
+    if fold_params is None:
+        fold_params = nested_cv(spark, base_dir, drug, **search).select("fold", "params")
+    return consensus_of(fold_params)
+
+
+FINAL_COLUMNS = ("n_genomes", "n_features", "threshold", "auc", "macro_f1", "vme_pct", "me_pct",
+                 "vme_pass", "me_pass")
+
+
+def fit_final_model(spark: SparkSession, base_dir: str, drug: str = DRUG,
+                    params: dict[str, float] | None = None, outer_k: int = OUTER_K, seed: int = 42,
+                    target: float = ev.VME_LIMIT, out_dir: str | None = None, **search) -> DataFrame:
+    """Refit boosted trees with the consensus setting on all labelled
+    genomes, choose the operating threshold from out-of-fold scores and
+    save the model with its report.
+
+    Side outputs below ``out_dir``: ``model`` (MLlib format),
+    ``predictions`` (the saved model's scores of every genome),
+    ``oof_scores``, ``threshold_sweep`` and ``report``.
+    """
+    if params is None:
+        consensus = consensus_params(spark, base_dir, drug, outer_k=outer_k, seed=seed, **search)
+        params = {r.param: r.value for r in consensus.collect()}
+    rows = _search_rows(spark, base_dir, drug, outer_k, seed)
+    base = out_dir or output_path(spark, "final-model")
+    everything = rows.select(KEY, "x", "y")
+    model = _fit_boosted(everything, params, seed)
+    model.write().overwrite().save(f"{base}/model")
+    tuning.score(model, everything).write.mode("overwrite").parquet(f"{base}/predictions")
+    oof = None
+    for f in range(outer_k):
+        m = _fit_boosted(rows.filter(F.col("fold") != f).select(KEY, "x", "y"), params, seed)
+        part = tuning.score(m, rows.filter(F.col("fold") == f)).withColumn("fold", F.lit(f)).checkpoint()
+        oof = part if oof is None else oof.unionByName(part)
+    preds = _as_predictions(oof, drug).checkpoint()
+    preds.write.mode("overwrite").parquet(f"{base}/oof_scores")
+    by = ("model_name", "antibiotic")
+    sweep = ev.threshold_sweep(preds, by).checkpoint()
+    sweep.write.mode("overwrite").parquet(f"{base}/threshold_sweep")
+    pick = ev.pick_threshold(sweep, by, target)
+    gates = sweep.select(*by, "threshold", "vme_pass", "me_pass")
+    auc = ev.roc_auc(preds, by).select(*by, "auc")
+    n_genomes = rows.select(F.count(F.lit(1))).scalar()
+    report = (pick.join(gates, on=[*by, "threshold"], how="inner").join(auc, on=list(by), how="left")
+              .select(F.lit(n_genomes).cast("bigint").alias("n_genomes"),
+                      F.lit(len(kept_vocabulary(spark, base_dir))).cast("bigint").alias("n_features"),
+                      "threshold", F.col("auc").cast("double").alias("auc"), "macro_f1", "vme_pct", "me_pct",
+                      "vme_pass", "me_pass")).checkpoint()
+    report.write.mode("overwrite").json(f"{base}/report")
+    return report
