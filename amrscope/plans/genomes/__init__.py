@@ -83,6 +83,22 @@ def build_feature_matrix(spark: SparkSession, base_dir: str, drug: str = "tobrax
                                 kept, encode_labels(spark, base_dir, drug))
 
 
+def feature_table(spark: SparkSession, base_dir: str, drug: str = "tobraxin", lo: float | None = 0.01,
+                  hi: float | None = 0.99) -> tuple[DataFrame, list[str]]:
+    """(feature table, sorted kept genes) for model fitting.
+
+    The prevalence table (one row per gene) is computed once and
+    checkpointed; the vocabulary and the feature table both read it, and
+    the feature table is checkpointed because fits scan it many times.
+    """
+    prev = gene_prevalence(spark, base_dir, lo, hi).checkpoint()
+    kept = prev.filter(F.col("kept")).select("gene")
+    vocab = [r.gene for r in kept.orderBy("gene").collect()]
+    matrix = genes.feature_matrix(searched_genomes(spark, base_dir), presence_pairs(spark, base_dir),
+                                  kept, encode_labels(spark, base_dir, drug))
+    return matrix.checkpoint(), vocab
+
+
 def kept_gene_count(spark: SparkSession, base_dir: str, lo: float | None = 0.01,
                     hi: float | None = 0.99):
     """Number of genes passing the prevalence bounds, as a scalar column."""

@@ -25,7 +25,8 @@ from amrscope.models.presets import FAMILIES, fit_preset
 from amrscope.operators import genes, splits as sp
 from amrscope.plans.cohort import attach_assemblies, class_drugs
 from amrscope.plans.evaluation import fold_of
-from amrscope.plans.genomes import build_feature_matrix, gene_prevalence, presence_pairs, searched_genomes
+from amrscope.plans.genomes import (build_feature_matrix, feature_table, gene_prevalence, presence_pairs,
+                                    searched_genomes)
 from amrscope.plans.splits import benchmark_subset
 from amrscope.session import output_path
 from amrscope.operators import evaluation as ev
@@ -45,9 +46,11 @@ def kept_vocabulary(spark: SparkSession, base_dir: str, lo: float | None = 0.01,
 
 def split_design(matrix: DataFrame, vocab: list[str], seed: int = 42) -> Design:
     """Train and test genomes of a feature table's benchmarking subset: the
-    stratified pool (80%), then a 60% subset of it split 70/30."""
+    stratified pool (80%), then a 60% subset of it split 70/30.  The
+    assignment (one row per genome) is checkpointed once, so train, test
+    and their weights do not each recompute the three seeded rankings."""
     pool = sp.stratified_holdout(matrix, 0.2, seed).filter(F.col("split") == "pool")
-    parts = sp.benchmark_subset(pool, 0.6, 0.7, seed).select(KEY, "part")
+    parts = sp.benchmark_subset(pool, 0.6, 0.7, seed).select(KEY, "part").checkpoint()
     rows = matrix.join(parts, on=KEY, how="inner")
     return Design.build(rows.filter(F.col("part") == "train"), rows.filter(F.col("part") == "test"), vocab)
 
@@ -59,8 +62,8 @@ def drug_design(spark: SparkSession, base_dir: str, drug: str = DRUG, lo: float
     The feature table is computed once and checkpointed; the split, the
     vocabulary and both designs read that copy.
     """
-    matrix = build_feature_matrix(spark, base_dir, drug, lo, hi).checkpoint()
-    return split_design(matrix, kept_vocabulary(spark, base_dir, lo, hi), seed)
+    matrix, vocab = feature_table(spark, base_dir, drug, lo, hi)
+    return split_design(matrix, vocab, seed)
 
 
 def _family(spark: SparkSession, base_dir: str, drug: str, family: str) -> DataFrame:
@@ -129,7 +132,8 @@ def fit_mlp(spark: SparkSession, base_dir: str, drug: str = DRUG) -> DataFrame:
 
 def _knn_rows(spark: SparkSession, base_dir: str, drug: str) -> DataFrame:
     folds = fold_of(spark, base_dir, drug)
-    return build_feature_matrix(spark, base_dir, drug).join(folds, on=KEY, how="inner")
+    matrix, _ = feature_table(spark, base_dir, drug)
+    return matrix.join(folds, on=KEY, how="inner")
 
 
 def knn_classify(spark: SparkSession, base_dir: str, drug: str = DRUG,
@@ -264,8 +268,7 @@ def _search_rows(spark: SparkSession, base_dir: str, drug: str, outer_k: int, se
     """``assembly_accession, x, y, fold``: the drug's genomes as 0/1 vectors
     over the kept genes with their outer stratified fold, checkpointed
     because every trial scans them."""
-    matrix = build_feature_matrix(spark, base_dir, drug).checkpoint()
-    vocab = kept_vocabulary(spark, base_dir)
+    matrix, vocab = feature_table(spark, base_dir, drug)
     folds = sp.stratified_folds(matrix, outer_k, seed).select(KEY, "fold")
     vectors = binary_vectors(matrix.select(KEY, "features", "y"), vocab)
     return vectors.join(folds, on=KEY, how="inner").select(KEY, "x", "y", "fold").checkpoint()
