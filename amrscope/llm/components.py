@@ -10,7 +10,7 @@ MAX_ROUNDS = 60
 
 def connected_components(spark: SparkSession, edges: DataFrame, folder: str) -> DataFrame:
     """(node, component): the smallest node reachable, for every node with an
-    edge. ``edges`` has the long columns ``a`` and ``b``.
+    edge. ``edges`` has the columns ``a`` and ``b``, of any type with an order.
 
     Each round links every node's larger neighbours, then its smaller ones,
     to the smallest neighbour, until only stars are left. Minima are

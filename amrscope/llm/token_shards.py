@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -27,8 +28,8 @@ from amrscope.llm.text import slices
 END_ID = 1
 # Symbols are stored in two bytes: ids below the first, rules from it on.
 FIRST_RULE, MAX_SYMBOLS = 49_408, 65_536
-ROUNDS = 8
-MIN_TIMES = 8
+ROUNDS = 4
+MIN_TIMES = 16
 COUNT_SLOTS = 1 << 20
 CACHED_WORDS = 400_000
 SHARD_COLUMNS = ("part long, before long, n_tokens long, doc_ids array<long>, offsets binary, rules binary, "
@@ -51,7 +52,7 @@ class WordEncoder:
             self.known.clear()
         new = list(set().union(*words).difference(self.known))
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u2").tobytes()) for w, e in zip(new, encoded))
+        self.known.update((w, array("H", e.ids).tobytes()) for w, e in zip(new, encoded))
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
 
