@@ -34,8 +34,8 @@ def metric_columns(tp: Column, tn: Column, fp: Column, fn: Column,
     f1_neg = ratio_or_zero(2 * tn, 2 * tn + fn + fp)
     mcc_den = F.sqrt((tp + fp) * (tp + fn) * (tn + fp) * (tn + fn))
     mcc = F.when(mcc_den == 0, F.lit(0.0)).otherwise((tp * tn - fp * fn) / mcc_den)
-    vme = F.lit(100.0) * ratio_or_zero(fn, tp + fn)
-    me = F.lit(100.0) * ratio_or_zero(fp, tn + fp)
+    vme = ratio_or_zero(100.0 * fn, tp + fn)
+    me = ratio_or_zero(100.0 * fp, tn + fp)
     return [
         F.bround(ratio_or_zero(tp, tp + fn), 4).alias("sensitivity"),
         F.bround(ratio_or_zero(tn, tn + fp), 4).alias("specificity"),

@@ -69,17 +69,14 @@ def genome_attribute(links: DataFrame, ast: DataFrame, column: str) -> DataFrame
 
 
 def group_split(matrix: DataFrame, groups: DataFrame, frac: float = 0.2, seed: int = 42) -> DataFrame:
-    """Whole groups to 'train' or 'test': groups are ordered by a seeded hash
-    of their value and the first ceil(frac x groups) are 'test'.  A NULL
-    group value is a group of its own."""
+    """Whole groups to 'train' or 'test': a group is 'test' when a seeded hash
+    of its value falls into the first ``frac`` of the range, so a group's side
+    never depends on which other groups there are.  A NULL group value is a
+    group of its own."""
     rows = matrix.select(KEY, "y").join(groups, on=KEY, how="left")
-    distinct = rows.select(F.coalesce(F.col("value"), F.lit("\u0000null")).alias("_g")).distinct()
-    ranked = hashed_rank(distinct, [], seed, "groups", key="_g")
-    test = F.col("_rank") < F.ceil(F.col("_size") * F.lit(frac))
-    chosen = ranked.select("_g", F.when(test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
-    return (rows.withColumn("_g", F.coalesce(F.col("value"), F.lit("\u0000null")))
-                .join(chosen, on="_g", how="inner")
-                .select(KEY, F.col("value").alias("group_value"), "y", "split"))
+    drawn = F.pmod(F.xxhash64(F.lit(seed), F.lit("groups"), F.coalesce(F.col("value"), F.lit("\u0000null"))), F.lit(1_000_000))
+    side = F.when(drawn < frac * 1_000_000, F.lit("test")).otherwise(F.lit("train"))
+    return rows.select(KEY, F.col("value").alias("group_value"), "y", side.alias("split"))
 
 
 def temporal_split(matrix: DataFrame, links: DataFrame, ast: DataFrame, cutoff: int = 2022) -> DataFrame:

@@ -63,12 +63,11 @@ def download_status_report(final: DataFrame) -> DataFrame:
     total = final.select(F.count(F.lit(1))).scalar()
     per_status = final.groupBy("status").agg(
         F.count(F.lit(1)).alias("n_accessions"),
-        F.array_sort(F.collect_set("assembly_accession")).alias("_accs"))
+        F.array_sort(F.collect_set(F.when(F.col("status") != "OK", F.col("assembly_accession")))).alias("_accs"))
     return per_status.select(
         "status", "n_accessions",
         F.bround(F.lit(100.0) * F.col("n_accessions") / total, 2).alias("share_pct"),
-        F.when(F.col("status") == "OK", F.array().cast("array<string>"))
-         .otherwise(F.col("_accs")).alias("failed_accessions"))
+        F.col("_accs").alias("failed_accessions"))
 
 
 def pending_downloads(requested: DataFrame, downloads: DataFrame) -> DataFrame:

@@ -15,10 +15,10 @@ WITH bm AS (
               + (CASE WHEN 2 * dtn + dfn + dfp = 0 THEN 0.0 ELSE 2 * dtn / (2 * dtn + dfn + dfp) END)) / 2, 4) AS macro_f1,
     round_even(CASE WHEN sqrt((dtp + dfp) * (dtp + dfn) * (dtn + dfp) * (dtn + dfn)) = 0 THEN 0.0
               ELSE (dtp * dtn - dfp * dfn) / sqrt((dtp + dfp) * (dtp + dfn) * (dtn + dfp) * (dtn + dfn)) END, 4) AS mcc,
-    round_even(CAST(100 AS DOUBLE) * CASE WHEN dtp + dfn = 0 THEN 0.0 ELSE dfn / (dtp + dfn) END, 2) AS vme_pct,
-    round_even(CAST(100 AS DOUBLE) * CASE WHEN dtn + dfp = 0 THEN 0.0 ELSE dfp / (dtn + dfp) END, 2) AS me_pct,
-    CAST(100 AS DOUBLE) * CASE WHEN dtp + dfn = 0 THEN 0.0 ELSE dfn / (dtp + dfn) END <= 1.5 AS vme_pass,
-    CAST(100 AS DOUBLE) * CASE WHEN dtn + dfp = 0 THEN 0.0 ELSE dfp / (dtn + dfp) END <= 3.0 AS me_pass
+    round_even(CASE WHEN dtp + dfn = 0 THEN 0.0 ELSE 100 * dfn / (dtp + dfn) END, 2) AS vme_pct,
+    round_even(CASE WHEN dtn + dfp = 0 THEN 0.0 ELSE 100 * dfp / (dtn + dfp) END, 2) AS me_pct,
+    CASE WHEN dtp + dfn = 0 THEN 0.0 ELSE 100 * dfn / (dtp + dfn) END <= 1.5 AS vme_pass,
+    CASE WHEN dtn + dfp = 0 THEN 0.0 ELSE 100 * dfp / (dtn + dfp) END <= 3.0 AS me_pass
   FROM bmd
 ), src AS (
   SELECT model_name, antibiotic, fold,

@@ -60,7 +60,9 @@ def pooling_verdicts_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
 
     ast = _ast(spark, base_dir)
     pairs = ms.class_drug_pairs(read_table(spark, base_dir, "drug_classes"), ast)
-    verdicts = ms.pooling_verdict(ms.profile_pairs(_profiles(spark, base_dir), pairs))
+    # two drugs may share several classes; their verdict is worked out once
+    distinct = pairs.select("antibiotic_a", "antibiotic_b").distinct()
+    verdicts = ms.pooling_verdict(ms.profile_pairs(_profiles(spark, base_dir), distinct))
     return (pairs.join(verdicts, on=["antibiotic_a", "antibiotic_b"], how="inner")
                  .select("antibiotic_class", "antibiotic_a", "antibiotic_b", "verdict",
                          F.size("flags").cast("int").alias("n_flags"), "flags"))

@@ -153,12 +153,14 @@ def read_gene_hit_files(spark: SparkSession, folder: str, glob: str = "*.tsv") -
 
 def list_genome_files(spark: SparkSession, folder: str, ext: str = ".fna") -> DataFrame:
     """Non-empty genome files below ``folder`` as ``assembly_accession,
-    fasta_path, fasta_bytes``; the accession is the file's parent folder.
+    fasta_path, fasta_bytes``; the accession is the file's name
+    without the extension.
     Only file metadata is read, never the sequences."""
     files = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{ext}")
              .option("recursiveFileLookup", "true").load(folder).select("path", "length"))
-    parent = F.regexp_extract(F.col("path"), r"([^/]+)/[^/]+$", 1)
-    return files.filter(F.col("length") > 0).select(parent.alias(KEY), F.col("path").alias("fasta_path"),
+    name = F.regexp_extract(F.col("path"), r"([^/]+)$", 1)
+    stem = F.substring(name, F.lit(1), F.length(name) - len(ext))
+    return files.filter(F.col("length") > 0).select(stem.alias(KEY), F.col("path").alias("fasta_path"),
                                                     F.col("length").alias("fasta_bytes"))
 
 

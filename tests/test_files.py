@@ -79,8 +79,8 @@ def test_feature_files_round_trip(spark, workdir):
 
 def test_genome_listing_skips_empty_files(spark, workdir):
     folder = os.path.join(workdir, "genomes")
-    _write(f"{folder}/GCQ_000000001.1/seq.fna", [">contig1", "ACGT"])
-    _write(f"{folder}/GCQ_000000002.1/seq.fna", [])
+    _write(f"{folder}/GCQ_000000001.1.fna", [">contig1", "ACGT"])
+    _write(f"{folder}/GCQ_000000002.1.fna", [])
     got = files.list_genome_files(spark, folder).collect()
     assert [(r.assembly_accession, r.fasta_bytes) for r in got] == [("GCQ_000000001.1", 14)]
 

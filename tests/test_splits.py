@@ -55,4 +55,10 @@ def test_group_split_keeps_groups_whole(spark):
     for r in out:
         sides.setdefault(r.group_value, set()).add(r.split)
     assert all(len(s) == 1 for s in sides.values())
-    assert sum(1 for s in sides.values() if s == {"test"}) == 2  # ceil(0.2 x 6 groups)
+    # a group stays on its side when other groups are missing
+    fewer = sp.group_split(m, groups.where("value in ('A', 'D')"), 0.2, 42).where("group_value is not null").collect()
+    assert fewer and all({r.split} == sides[r.group_value] for r in fewer)
+    # over many groups, about the wanted share is held out
+    many = spark.range(2000).selectExpr("concat('g', id) as assembly_accession", "1 as y")
+    named = many.selectExpr("assembly_accession", "assembly_accession as value")
+    assert 320 < sp.group_split(many, named, 0.2, 42).where("split = 'test'").count() < 480

@@ -160,3 +160,22 @@ def test_mic_correlation_matches_brute_force(spark):
     assert r.p_value == pytest.approx(stats.student_t_two_sided_p(t, len(common) - 2), rel=1e-12)
     assert (got[("da", "da")].rho, got[("da", "da")].p_value) == (1.0, 0.0)
     assert ("dc", "da") not in got
+
+
+def test_error_rates_multiply_before_they_divide(spark):
+    from amrscope.operators.evaluation import metric_columns
+
+    one = spark.range(1).select(*metric_columns(*(F.lit(n) for n in (137, 100, 0, 23)))).first()
+    assert one.vme_pct == 14.38  # 23 of 160 is 14.375
+
+
+def test_drugs_that_share_two_classes_get_one_row_for_each(spark, root, workdir):
+    from amrscope.plans.statistics import pooling_verdicts_by_class
+
+    tests = spark.read.parquet(f"{root}/sf0.001/ast_records.parquet").where("antibiotic in ('gentavir', 'tobraxin')")
+    tests.write.parquet(f"{workdir}/ast_records.parquet")
+    classes = [(d, c) for d in ("gentavir", "tobraxin") for c in ("one", "two")]
+    spark.createDataFrame(classes, "antibiotic string, antibiotic_class string").write.parquet(f"{workdir}/drug_classes.parquet")
+    got = pooling_verdicts_by_class(spark, workdir).collect()
+    assert sorted((r.antibiotic_class, r.antibiotic_a, r.antibiotic_b) for r in got) == [
+        ("one", "gentavir", "tobraxin"), ("two", "gentavir", "tobraxin")]

@@ -4,6 +4,8 @@ import datetime as dt
 import os
 import shutil
 
+from pyspark.sql import functions as F
+
 from amrscope.operators.ast import clean_ast
 from amrscope.operators.genes import presence_pairs
 from amrscope.streaming.ast_stream import ingest_stream_once
@@ -84,3 +86,15 @@ def test_hits_stream_ignores_redelivery(spark, workdir):
     assert got == {("G1", "aac_6_Ib"): 2, ("G2", "blaZ_1"): 1, ("G3", "qnr"): 1}
     batch = {(r.assembly_accession, r.gene) for r in presence_pairs(spark.createDataFrame(a + b, HITS)).collect()}
     assert set(got) == batch
+
+
+def test_stream_reads_a_folder_of_part_files_and_resumes(spark, root, workdir):
+    from amrscope.plans.cohort import ingest_ast_records
+    from amrscope.plans.streams import ast_records_stream
+
+    table = spark.read.parquet(os.path.join(root, "sf0.001", "ast_records.parquet"))
+    base, run = f"{workdir}/tables", f"{workdir}/run"
+    for part in (0, 1):
+        table.where(F.crc32("biosample") % 2 == part).coalesce(1).write.mode("append").parquet(f"{base}/ast_records.parquet")
+        got = ast_records_stream(spark, base, run)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, ingest_ast_records(spark, base).collect()))
