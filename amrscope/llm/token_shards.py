@@ -12,12 +12,14 @@ the shard within its part) give its place in the whole sequence.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from array import array
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +28,16 @@ from tokenizers import Tokenizer
 from amrscope.llm.text import slices
 
 END_ID = 1
+END_BYTES = END_ID.to_bytes(2, "little")
 # Symbols are stored in two bytes: ids below the first, rules from it on.
 FIRST_RULE, MAX_SYMBOLS = 49_408, 65_536
 ROUNDS = 4
 MIN_TIMES = 16
-COUNT_SLOTS = 1 << 20
-CACHED_WORDS = 400_000
+SLOTS = 1 << 20
+CACHED_WORDS = 1_000_000
+# Words of letters that are encoded as one text.
+JOINED_WORDS = 500
+PUNCTUATION = string.punctuation.encode()
 SHARD_COLUMNS = ("part long, before long, n_tokens long, doc_ids array<long>, offsets binary, rules binary, "
                  "lengths binary, symbols binary")
 
@@ -41,19 +47,70 @@ class WordEncoder:
     tokenizer, so a text's ids are those of its words, which are cached."""
 
     def __init__(self, path: str):
+        # a task has one core; more threads would only take others' time
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """Ids of each text as little-endian 16-bit numbers."""
-        words = [t.split() for t in texts]
+        self.closing = np.zeros(FIRST_RULE, bool)
+        self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+        self.known: dict[bytes, bytes] = {b"": b""}
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, each followed by the end id, and
+        where each text starts; the last offset is the number of ids."""
+        words = pc.ascii_split_whitespace(pa.array([t + b" \x00" for t in texts], pa.large_binary()).cast(pa.large_string()))
+        places = words.flatten().dictionary_encode()
+        _, bounds, data = places.dictionary.buffers()
+        raw, bounds = data.to_pybytes(), np.frombuffer(bounds, np.int64, len(places.dictionary) + 1).tolist()
+        distinct = [raw[a:b] for a, b in zip(bounds, bounds[1:])]
+        self.learn(distinct)
+        # a zero byte closes each text and stands for the end id
+        last = words.offsets.to_numpy()[1:] - 1
+        index = places.indices.to_numpy().copy()
+        index[last] = len(distinct)
+        found = [*map(self.known.__getitem__, distinct), END_BYTES]
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 2
+        starts, counts = np.cumsum(lengths) - lengths, lengths[index]
+        ends = np.cumsum(counts)
+        source = np.repeat(starts[index] - ends + counts, counts) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(found), "<u2")[source], np.concatenate(([0], ends[last]))
+
+    def learn(self, words: list[bytes]) -> None:
+        """Put all these words into the cache."""
         if len(self.known) >= CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*words).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, array("H", e.ids).tobytes()) for w, e in zip(new, encoded))
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+            self.known = {b"": b""}
+        known = self.known
+        parts = {w: word_parts(w) for w in words if w not in known}
+        new = [w.decode() for w in {p for pair in parts.values() for p in pair} if w not in known]
+        plain = [w for w in new if w.isalpha()]
+        for at in range(0, len(plain), JOINED_WORDS):
+            self.learn_plain(plain[at:at + JOINED_WORDS])
+        self.learn_each([w for w in new if not w.isalpha()])
+        known.update([(w, known[core] + known[tail]) for w, (core, tail) in parts.items()])
+
+    def learn_plain(self, words: list[str]) -> None:
+        """Words of letters, encoded as one text. Each has one closing token at
+        least, so where their numbers agree, these part the words."""
+        ids = np.array(self.tokenizer.encode(" ".join(words), add_special_tokens=False).ids, "<u2")
+        ends = (2 * (np.flatnonzero(self.closing[ids]) + 1)).tolist()
+        if len(ends) != len(words):
+            return self.learn_each(words)
+        raw = ids.tobytes()
+        self.known.update([(w.encode(), raw[a:b]) for w, a, b in zip(words, [0] + ends, ends)])
+
+    def learn_each(self, words: list[str]) -> None:
+        encoded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        self.known.update([(w.encode(), array("H", e.ids).tobytes()) for w, e in zip(words, encoded)])
+
+
+def word_parts(word: bytes) -> tuple[bytes, bytes]:
+    """A word without the punctuation behind it, and that punctuation. The
+    tokenizer ignores case and always parts the two behind an ASCII letter or
+    digit, so both are encoded once for many words."""
+    core = word.rstrip(PUNCTUATION)
+    if not core[-1:].isalnum():
+        core = word
+    return core.lower() if core.isascii() else core, word[len(core):]
 
 
 @lru_cache(maxsize=2)
@@ -66,15 +123,23 @@ def word_vocabulary(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def frequent_pairs(keys: np.ndarray, room: int) -> np.ndarray:
-    """The most frequent pair keys, sorted by key; at most ``room``."""
-    slots = ((keys * np.uint32(2654435761)) >> np.uint32(12)).astype(np.int32)
-    times = np.bincount(slots, minlength=COUNT_SLOTS)
-    pairs, counts = np.unique(keys[times[slots] >= MIN_TIMES], return_counts=True)
+def pair_slots(keys: np.ndarray) -> np.ndarray:
+    """A hash of each pair key, below SLOTS."""
+    return ((keys * np.uint32(2654435761)) >> np.uint32(12)).astype(np.int32)
+
+
+def frequent_pairs(keys: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent pair keys, at most ``room`` and one for each slot,
+    and a table from slots to them."""
+    pairs, counts = np.unique(keys, return_counts=True)
     often = np.flatnonzero(counts >= MIN_TIMES)
-    if len(often) > room:
-        often = often[np.argsort(-counts[often], kind="stable")[:room]]
-    return np.sort(pairs[often])
+    often = often[np.argsort(counts[often], kind="stable")[-room:]]
+    # the most frequent pair of a slot is written last; others wait for the next round
+    table, slots = np.zeros(SLOTS, np.int32), pair_slots(pairs[often])
+    table[slots] = np.arange(len(often))
+    pairs = pairs[often[table[slots] == np.arange(len(often))]]
+    table[pair_slots(pairs)] = np.arange(len(pairs))
+    return pairs, table
 
 
 def compress(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -94,10 +159,10 @@ def compress(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
         ends = offsets[1:-1] - 1
         inside[ends[(ends >= 0) & (ends < len(keys))]] = False
         # half of the room is left to later rounds, which see longer symbols
-        pairs = frequent_pairs(keys[inside], max(1, room // 2))
+        pairs, table = frequent_pairs(keys[inside], max(1, room // 2))
         if not len(pairs):
             break
-        rule = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
+        rule = table[pair_slots(keys)]
         at = np.flatnonzero((pairs[rule] == keys) & inside)
         # of neighbouring hits, every second is taken
         fresh = np.concatenate(([True], np.diff(at) > 1))
@@ -148,13 +213,10 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer: str | None = Non
 
     def run(batches):
         encoder, before, part = load_encoder(tokenizer), 0, TaskContext.get().partitionId()
-        end = np.array([END_ID], "<u2").tobytes()
         for ids, texts in slices(batches):
-            encoded = [e + end for e in encoder.encode(texts)]
-            counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 2
-            offsets = np.concatenate(([0], np.cumsum(counts)))
-            rules, lengths, symbols, offsets = compress(np.frombuffer(b"".join(encoded), "<u2"), offsets)
-            n = int(counts.sum())
+            tokens, offsets = encoder.encode(texts)
+            n = len(tokens)
+            rules, lengths, symbols, offsets = compress(tokens, offsets)
             yield pa.RecordBatch.from_pydict({
                 "part": [part], "before": [before], "n_tokens": [n], "doc_ids": pa.array([ids], pa.list_(pa.int64())),
                 "offsets": [offsets.astype("<i8").tobytes()], "rules": [rules.astype("<u2").tobytes()],
