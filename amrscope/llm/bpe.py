@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import os
 import sys
 import unicodedata
@@ -25,6 +26,8 @@ from amrscope.llm.text import map_documents
 
 OTHER, LETTER, NUMBER, SPACE, END = range(5)
 CACHED_PIECES = 400_000
+# Slices with more bytes are merged with a heap and not cached.
+LONG_PIECE = 100
 # White space beyond the categories Zs, Zl and Zp.
 CONTROL_SPACES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x85)
 # What may follow an apostrophe, by length.
@@ -143,6 +146,8 @@ class ByteBpe:
         ranks = self.ranks
         if piece in ranks:
             return [ranks[piece]]
+        if len(piece) > LONG_PIECE:
+            return self.merge_long(piece)
         parts = [piece[i:i + 1] for i in range(len(piece))]
         far = len(ranks)
         costs = [ranks.get(a + b, far) for a, b in zip(parts, parts[1:])]
@@ -156,8 +161,32 @@ class ByteBpe:
                 costs[i] = ranks.get(parts[i] + parts[i + 1], far)
         return [ranks[p] for p in parts]
 
+    def merge_long(self, piece: bytes) -> list[int]:
+        """The same joins in n log n steps: a heap of (rank, start, stop) of
+        neighbours; entries whose parts have changed since are skipped."""
+        ranks, n = self.ranks, len(piece)
+        stops, starts = list(range(1, n + 1)), list(range(-1, n))  # of the part at, and before, a start
+        heap = [(ranks[piece[i:i + 2]], i, i + 2) for i in range(n - 1) if piece[i:i + 2] in ranks]
+        heapq.heapify(heap)
+        while heap:
+            _, start, stop = heapq.heappop(heap)
+            middle = stops[start]
+            if not middle or middle == n or stops[middle] != stop:
+                continue
+            stops[start], stops[middle], starts[stop] = stop, 0, start
+            for a, b in ((starts[start], stop), (start, stops[stop] if stop < n else 0)):
+                if a >= 0 and b and (rank := ranks.get(piece[a:b])) is not None:
+                    heapq.heappush(heap, (rank, a, b))
+        out, at = [], 0
+        while at < n:
+            out.append(ranks[piece[at:stops[at]]])
+            at = stops[at]
+        return out
+
     def piece_ids(self, piece: str) -> str:
         """Decimal ids of a slice, joined by commas; cached."""
+        if len(piece) > LONG_PIECE:
+            return ",".join(map(str, self.merge(piece.encode())))
         try:
             return self.encoded[piece]
         except KeyError:
@@ -168,6 +197,8 @@ class ByteBpe:
 
     def piece_bytes(self, ids: str) -> bytes:
         """The bytes of ids joined by commas; cached."""
+        if len(ids) > 6 * LONG_PIECE:
+            return self.decode(map(int, ids.split(",")))
         try:
             return self.decoded[ids]
         except KeyError:

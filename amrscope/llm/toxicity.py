@@ -50,6 +50,7 @@ class Lexicon:
             node[""] = (weight, len(term))
         # With one edit, the term's first or last half stays as it is.
         fuzzy = [t for t in terms if len(t) >= MIN_FUZZY]
+        self.longest = max(map(len, fuzzy), default=0)
         self.heads = {t[:MIN_FUZZY // 2] for t in fuzzy}
         self.tails = {t[-(MIN_FUZZY // 2):] for t in fuzzy}
         self.known: dict[str, tuple[float, bool] | None] = {}
@@ -59,7 +60,7 @@ class Lexicon:
         if word in self.terms:
             return self.terms[word], True
         half = MIN_FUZZY // 2
-        if len(word) < MIN_FUZZY - 1 or not (word[:half] in self.heads or word[-half:] in self.tails):
+        if not MIN_FUZZY - 1 <= len(word) <= self.longest + 1 or not (word[:half] in self.heads or word[-half:] in self.tails):
             return None
         best = self._search(self.trie, word, tuple(range(len(word) + 1)), 1)
         return None if best is None else (best, False)

@@ -126,6 +126,17 @@ def test_shingle_links(spark, rows, docs, nothing, workdir, monkeypatch, block):
     assert jaccard.link_documents(spark, nothing, f"{workdir}/b").count() == 0
 
 
+def test_words_are_encoded_like_whole_texts():
+    """Made-up texts where case, marks, punctuation and white space meet."""
+    encoder = token_shards.load_encoder(token_shards.word_vocabulary())
+    texts = ["", "\0", "a\0 b \0", "It's, it's!! DON'T'S. x'", "\u0130stanbul \u0130", "H\u0331 \u1e96 h\u0331,", "caf\u00e9. \u201cq\u201d.",
+             " \t lead\xa0nb\u2003sp ", "12,345.67$ a1b2.", "<|endoftext|> x", "\u3000\u4f60\u597d\uff0c", "\x1c\x85 a\x1fb.", "a\x01. A_b_ a. A."]
+    ids, offsets = encoder.encode([t.encode() for t in texts])
+    for k, text in enumerate(texts):
+        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids[offsets[k]:offsets[k + 1]].tolist() == whole + [token_shards.END_ID]
+
+
 def test_byte_bpe_equals_the_library(spark, rows, docs):
     with open(bpe.rank_file(), "rb") as lines:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
@@ -139,6 +150,9 @@ def test_byte_bpe_equals_the_library(spark, rows, docs):
         text = "".join(rng.choice("ab s's't're llvem d'  \n\n\t é1２½_-–'\"\0\x1c\x85中") for _ in range(rng.randint(0, 14)))
         assert own.encode(text) == library.encode_ordinary(text)
         assert own.decode(own.encode(text)) == text.encode()
+    # one slice of half a million letters, and slices around the length from which a heap merges them
+    for text in ["thequickbrown" * 40_000, *("".join(rng.choices(["th", "e", "in", "ß", "on"], k=n)) for n in range(30, 90))]:
+        assert own.encode(text) == library.encode_ordinary(text)
 
 
 def test_source_targets_are_refilled(spark):
