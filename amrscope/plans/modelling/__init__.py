@@ -139,17 +139,17 @@ def knn_classify(spark: SparkSession, base_dir: str, drug: str = DRUG,
                  ks: Sequence[int] = (3, 5, 9)) -> DataFrame:
     """Cross-validated k-nearest-genome votes (exact neighbours) for each k."""
     rows = _knn_rows(spark, base_dir, drug).checkpoint()
-    votes = knn_predict(rows, rows, ks, exact=True)
+    votes = knn_predict(rows, rows, ks)
     return (votes.join(rows.select(KEY, "y"), on=KEY, how="inner")
                  .select(KEY, "k", "fold", "y", "prob", "y_pred"))
 
 
 def knn_classify_approx(spark: SparkSession, base_dir: str, drug: str = DRUG, k: int = 5,
-                        radius: int = 2) -> DataFrame:
-    """Cross-validated k-nearest-genome votes with neighbours searched
-    within a bounded radius (one candidate round)."""
+                        slack: float = 1.1) -> DataFrame:
+    """Cross-validated k-nearest-genome votes with neighbours at most
+    ``slack`` times as far away as the exact ones."""
     rows = _knn_rows(spark, base_dir, drug).checkpoint()
-    votes = knn_predict(rows, rows, [k], exact=False, radius=radius)
+    votes = knn_predict(rows, rows, [k], slack=slack)
     return (votes.join(rows.select(KEY, "y"), on=KEY, how="inner")
                  .select(KEY, "fold", "y", "prob", "y_pred"))
 
