@@ -1,6 +1,7 @@
 """Toxicity scores: a lexicon learned from labelled documents is held as a
-trie and intersected with a Levenshtein automaton, so misspelled and inflected
-terms are found too; the words around a hit tell quotation from abuse.
+trie and intersected with a Levenshtein automaton, so misspelled terms are
+found too; terms that are inflected are known by their stem. The words around
+a hit tell quotation from abuse.
 
 The score is a logistic function of a few counts per document, fitted on the
 same labelled documents.
@@ -24,6 +25,9 @@ MIN_TOXIC_DOCS = 3
 MIN_LIFT = 20.0
 # One edit is allowed in terms of at least this many letters.
 MIN_FUZZY = 6
+# Lengths of the beginnings that inflected terms share, and how many words must.
+STEM_LETTERS = (4, 5, 6)
+MIN_FORMS = 5
 WINDOW = 6
 CACHED_WORDS = 500_000
 
@@ -33,62 +37,76 @@ QUOTES = re.compile("[\"«»“”„]")
 REPORTING = frozenset("said says called quote quoted quotes word term wrote sagte nannte wort dijo palabra mot dit".split())
 
 
-class Lexicon:
-    """A trie of terms that is searched with a Levenshtein automaton.
+class Lexicon(dict):
+    """What each word counts for: (weight, exact), or None.
 
-    The automaton's state is the row of edit distances between the word read
-    and the trie path so far; a branch ends when the whole row is above the
-    allowed distance."""
+    Terms and stems are held in a trie. It is walked together with a
+    Levenshtein automaton, whose state is the place in the word and whether
+    the one edit is spent. Words looked up before are kept, up to a number."""
 
-    def __init__(self, terms: dict[str, float]):
-        self.terms = terms
+    def __init__(self, terms: dict[str, float], stems: dict[str, float]):
+        super().__init__()
+        self.terms, self.stems = terms, stems
+        self.stem_sizes = sorted({len(s) for s in stems})
         self.trie: dict = {}
-        for term, weight in terms.items():
+        fuzzy = [t for t in terms if len(t) >= MIN_FUZZY]
+        for term in fuzzy:
             node = self.trie
             for letter in term:
                 node = node.setdefault(letter, {})
-            node[""] = (weight, len(term))
-        # With one edit, the term's first or last half stays as it is.
-        fuzzy = [t for t in terms if len(t) >= MIN_FUZZY]
+            node[""] = terms[term]
+        # With one edit, the term's first or last letters stay as they are.
         self.longest = max(map(len, fuzzy), default=0)
         self.heads = {t[:MIN_FUZZY // 2] for t in fuzzy}
         self.tails = {t[-(MIN_FUZZY // 2):] for t in fuzzy}
-        self.known: dict[str, tuple[float, bool] | None] = {}
+
+    def __missing__(self, word: str) -> tuple[float, bool] | None:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        found = self[word] = self.find(word)
+        return found
 
     def find(self, word: str) -> tuple[float, bool] | None:
-        """(weight, exact) of the best term within the allowed distance."""
+        """The term itself, the longest stem it begins with, or else the best
+        term one edit away."""
         if word in self.terms:
             return self.terms[word], True
+        for size in reversed(self.stem_sizes):
+            if word[:size] in self.stems:
+                return self.stems[word[:size]], True
         half = MIN_FUZZY // 2
-        if not MIN_FUZZY - 1 <= len(word) <= self.longest + 1 or not (word[:half] in self.heads or word[-half:] in self.tails):
-            return None
-        best = self._search(self.trie, word, tuple(range(len(word) + 1)), 1)
-        return None if best is None else (best, False)
-
-    def _search(self, node: dict, word: str, row: tuple[int, ...], most: int) -> float | None:
-        best = None
-        for letter, child in node.items():
-            if letter == "":
-                weight, length = child
-                if length >= MIN_FUZZY and row[-1] <= most and (best is None or weight > best):
-                    best = weight
-                continue
-            step = [row[0] + 1]
-            for i, other in enumerate(word):
-                step.append(min(step[i] + 1, row[i + 1] + 1, row[i] + (letter != other)))
-            if min(step) <= most:
-                deeper = self._search(child, word, tuple(step), most)
-                if deeper is not None and (best is None or deeper > best):
-                    best = deeper
-        return best
-
-    def __getitem__(self, word: str) -> tuple[float, bool] | None:
-        try:
-            return self.known[word]
-        except KeyError:
-            if len(self.known) >= CACHED_WORDS:
-                self.known.clear()
-            return self.known.setdefault(word, self.find(word))
+        if MIN_FUZZY - 1 <= len(word) <= self.longest + 1 and (word[:half] in self.heads or word[-half:] in self.tails):
+            near = self.one_edit(word)
+            if near:
+                return max(near), False
+        return None
+
+    def one_edit(self, word: str) -> list[float]:
+        """Weights of the terms that one inserted, missing or other letter
+        turns into ``word``."""
+        found = []
+
+        def follow(node: dict | None, i: int) -> None:
+            while node is not None and i < len(word):
+                node = node.get(word[i])
+                i += 1
+            if node and "" in node:
+                found.append(node[""])
+
+        node = self.trie
+        for i in range(len(word) + 1):
+            inside = i < len(word)
+            if inside:
+                follow(node, i + 1)
+            for letter, child in node.items():
+                if letter:
+                    follow(child, i)
+                    if inside:
+                        follow(child, i + 1)
+            node = node.get(word[i]) if inside else None
+            if node is None:
+                break
+        return found
 
 
 def document_features(text: str, lexicon: Lexicon) -> list[float]:
@@ -136,17 +154,32 @@ def training_rows(docs: DataFrame, labels: DataFrame, modulus: int, held_out: in
             .groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
 
-def learn_lexicon(rows: DataFrame) -> dict[str, float]:
-    """Words far more frequent in toxic documents, with their log lift."""
+def learn_lexicon(rows: DataFrame) -> Lexicon:
+    """Words, and beginnings shared by several words, that are far more
+    frequent in toxic documents. Their weight is the log lift less its
+    standard error, so a few chance hits do not make a term."""
     totals = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     words = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
-    toxic = F.sum("toxic")
-    lift = ((toxic / max(1, totals.get(1, 0))) / ((F.count("*") - toxic + 0.5) / max(1, totals.get(0, 0))))
-    found = (rows.select("toxic", words.alias("word")).where("word != ''").groupBy("word")
-             .agg(toxic.alias("n_toxic"), lift.alias("lift"))
-             .where((F.col("n_toxic") >= MIN_TOXIC_DOCS) & (F.col("lift") >= MIN_LIFT))
-             .orderBy(F.desc("n_toxic"), "word").limit(MAX_TERMS).collect())
-    return {r.word: math.log(r.lift) for r in found}
+    counted = (rows.select("toxic", words.alias("word")).where("word != ''").groupBy("word")
+               .agg(F.sum("toxic").alias("n_toxic"), F.sum(1 - F.col("toxic")).alias("n_clean")))
+    clean = F.col("n_clean") + 0.5
+    lift = F.log(F.col("n_toxic") / max(1, totals.get(1, 0)) / clean * max(1, totals.get(0, 0)))
+    weight = lift - F.sqrt(1 / F.col("n_toxic") + 1 / clean)
+
+    def best(found: DataFrame, key: str) -> dict[str, float]:
+        rated = found.where(F.col("n_toxic") >= MIN_TOXIC_DOCS).withColumn("weight", weight)
+        top = rated.where(F.col("weight") >= math.log(MIN_LIFT)).orderBy(F.desc("n_toxic"), key).limit(MAX_TERMS)
+        return {r[key]: r.weight for r in top.select(key, "weight", "n_toxic").collect()}
+
+    counted = counted.persist()
+    sizes = F.explode(F.array(*map(F.lit, STEM_LETTERS))).alias("size")
+    begun = (counted.where(F.length("word") > STEM_LETTERS[0]).select("*", sizes).where(F.length("word") > F.col("size"))
+             .groupBy(F.expr("left(word, size)").alias("stem"))
+             .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n_clean").alias("n_clean"),
+                  F.count_if(F.col("n_toxic") > 0).alias("forms")).where(F.col("forms") >= MIN_FORMS))
+    lexicon = Lexicon(best(counted, "word"), best(begun, "stem"))
+    counted.unpersist()
+    return lexicon
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, modulus: int = 3, held_out: int = 1,
@@ -156,7 +189,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, modulus: int = 3, held_ou
     texts get the score of a text without hits; without any labelled toxic
     document every score is below one half."""
     rows = training_rows(docs, labels, modulus, held_out, sample_docs).persist()
-    lexicon = Lexicon(learn_lexicon(rows))
+    lexicon = learn_lexicon(rows)
 
     def features(batches):
         import pyarrow as pa

@@ -206,7 +206,8 @@ def test_near_fingerprints_are_all_found(spark):
 
 
 def test_misspelled_terms_are_found():
-    lexicon = toxicity.Lexicon({"wretched": 2.0, "fool": 1.0})
+    lexicon = toxicity.Lexicon({"wretched": 2.0, "fool": 1.0}, {"loath": 3.0})
+    assert lexicon["loathing"] == (3.0, True) and lexicon["loaf"] is None
     assert lexicon["wretched"] == (2.0, True) and lexicon["wretchd"] == (2.0, False) == lexicon["wrretched"]
     assert lexicon["fooll"] is None and lexicon["stretched"] is None
     plain = toxicity.document_features("you wretched thing", lexicon)
@@ -214,6 +215,25 @@ def test_misspelled_terms_are_found():
     assert plain[1] > 0 == quoted[1] and quoted[3] > 0
 
 
+def test_automaton_finds_all_terms_one_edit_away():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    rng = random.Random(6)
+    word = lambda low, high: "".join(rng.choice("ab") for _ in range(rng.randint(low, high)))
+    terms = {word(6, 8): float(i) for i in range(12)}
+    lexicon = toxicity.Lexicon(terms, {})
+    for other in {word(0, 10) for _ in range(800)} - set(terms):
+        near = [w for t, w in terms.items() if distance(t, other) == 1]
+        assert set(lexicon.one_edit(other)) == set(near)
+        assert lexicon[other] == ((max(near), False) if near else None)
+
+
 def test_toxicity_learns_from_labels(spark, nothing):
     rng = random.Random(4)
     text = lambda bad: " ".join(rng.choice(["lamp", "river", "stone", "cloud"]) for _ in range(20)) + " wretched" * bad
