@@ -12,7 +12,9 @@ importances, saved models) go below :func:`amrscope.session.output_path`.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,6 +158,9 @@ def knn_classify_approx(spark: SparkSession, base_dir: str, drug: str = DRUG, k:
 
 # ----------------------------------------------------------- benchmarks
 
+CONCURRENT_GROUPS = 4
+
+
 def benchmark_models(spark: SparkSession, base_dir: str, drug: str = DRUG,
                      presets: Sequence[str] | None = None, out_dir: str | None = None) -> DataFrame:
     """Every preset fitted on the drug's training genomes and scored on its
@@ -186,20 +191,21 @@ def benchmark_by_drug(spark: SparkSession, base_dir: str, drug_class: str = "ami
     groups = matrix.groupBy("primary_drug").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("y") == 1).alias("pos")).orderBy("primary_drug").collect()
     base = out_dir or output_path(spark, "benchmark-by-drug")
-    skipped, tables = [], []
-    for g in groups:
-        ratio = min(g.pos, g.n - g.pos) / max(g.pos, g.n - g.pos) if g.n else 0.0
-        if g.n < min_n:
-            skipped.append((g.primary_drug, g.n, ratio < 0.2))
-            continue
-        d = split_design(matrix.filter(F.col("primary_drug") == g.primary_drug), vocab, seed)
-        table, _ = benchmark(spark, d, presets)
-        tables.append(table.select(F.lit(g.primary_drug).alias("primary_drug"), "*",
-                                   F.lit(g.n).cast("bigint").alias("n_genomes"),
-                                   F.lit(ratio < 0.2).alias("warn")).checkpoint())
+    balance = {g.primary_drug: min(g.pos, g.n - g.pos) / max(g.pos, g.n - g.pos) for g in groups}
+    skipped = [(g.primary_drug, g.n, balance[g.primary_drug] < 0.2) for g in groups if g.n < min_n]
+    fitted = [g for g in groups if g.n >= min_n]
+
+    def measure(rows: DataFrame) -> DataFrame:
+        return benchmark(spark, split_design(rows, vocab, seed), presets)[0].checkpoint()
+
+    # the fits of one group are chains of short jobs; several groups fill the gaps
+    parts = [matrix.filter(F.col("primary_drug") == g.primary_drug) for g in fitted] + [matrix] * pooled
+    with ThreadPoolExecutor(CONCURRENT_GROUPS) as threads:
+        measured = list(threads.map(inheritable_thread_target(spark)(measure), parts))
     if pooled:
-        d = split_design(matrix, vocab, seed)
-        benchmark(spark, d, presets)[0].write.mode("overwrite").parquet(f"{base}/pooled")
+        measured.pop().write.mode("overwrite").parquet(f"{base}/pooled")
+    tables = [table.select(F.lit(g.primary_drug).alias("primary_drug"), "*", F.lit(g.n).cast("bigint").alias("n_genomes"),
+                           F.lit(balance[g.primary_drug] < 0.2).alias("warn")) for g, table in zip(fitted, measured)]
     cols = ("primary_drug string, model_name string, n_genomes bigint, auc double, macro_f1 double, "
             "vme_pct double, me_pct double, warn boolean, skipped boolean")
     out = spark.createDataFrame([(p, None, n, None, None, None, None, w, True) for p, n, w in skipped], cols)
