@@ -90,10 +90,12 @@ def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 
 class SuffixLevels:
     """Sorted arrays of suffix keys with the earliest document and place of
-    each; batches come in ascending order of document."""
+    each; batches come in ascending order of document. Further places in the
+    earliest document are kept beside them."""
 
     def __init__(self):
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.further: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
     def add(self, keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The earliest document of each row's key, then index the batch."""
@@ -107,6 +109,10 @@ class SuffixLevels:
             first = np.where(hit, level_docs[spot], first)
             known |= hit
         earliest = first[np.searchsorted(new, keys)]
+        further = earliest == docs
+        further[order[at[~known]]] = False
+        if further.any():
+            self.further.append((keys[further], docs[further], places[further]))
         if not known.all():
             self.levels.append((new[~known], first[~known], place[~known]))
         while len(self.levels) > 1 and 2 * len(self.levels[-1][0]) > len(self.levels[-2][0]):
@@ -127,7 +133,11 @@ class SuffixLevels:
             return (np.zeros(0, np.int64),) * 3
         keys = self.levels[0][0]
         same = np.concatenate(([False], np.diff(keys >> 32) == 0, [False]))
-        return tuple(x[same[1:] | same[:-1]] for x in self.levels[0])
+        found = [tuple(x[same[1:] | same[:-1]] for x in self.levels[0])]
+        for rows in self.further:
+            wanted = np.isin(rows[0], found[0][0])
+            found.append(tuple(x[wanted] for x in rows))
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def _sample(batches):
@@ -239,7 +249,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str, carry: boo
     tagged = whole.withColumn("tag", F.crc32("text").bitwiseAND(F.lit(0xFFFFF)))
     tag = F.shiftright("place", 43).alias("tag")
     runs = (found.where("not settled").groupBy("doc_id", tag)
-            .agg(F.collect_list(F.struct("key", "place")).alias("runs")))
+            .agg(F.collect_set(F.struct("key", "place")).alias("runs")))
     compared = (tagged.join(runs, ["doc_id", "tag"]).select("doc_id", "text", "runs")
                 .mapInArrow(_cut_out, "key long, doc_id long, place long, bytes binary")
                 .repartition(F.shiftright("key", 32)).mapInArrow(_compare_windows, "doc_id long, place long"))

@@ -245,7 +245,7 @@ def test_toxicity_learns_from_labels(spark, nothing):
     assert toxicity.score_toxicity(docs, labels.where("toxic = 2")).where("predicted = 1").count() == 0
 
 
-def test_repeated_strings(spark, rows, docs, nothing, workdir):
+def _without_repeats(rows):
     low = lambda i: -math.inf if i is None else i
     first = {}
     for i, text in sorted(((low(r[0]), (r[1] or "").encode()) for r in rows)):
@@ -255,13 +255,35 @@ def test_repeated_strings(spark, rows, docs, nothing, workdir):
     for i, text in ((low(r[0]), (r[1] or "").encode()) for r in rows):
         gone = {q for p in range(len(text) - 49) if first[text[p:p + 50]] < i for q in range(p, p + 50)}
         want.append((i, bytes(b for q, b in enumerate(text) if q not in gone)))
-    got = suffixes.remove_repeats(spark, docs, f"{workdir}/a").collect()
-    assert _sorted((low(r.doc_id), bytes(r.kept)) for r in got) == _sorted(want)
+    return _sorted(want)
+
+
+def _kept(cut):
+    return _sorted((-math.inf if r.doc_id is None else r.doc_id, bytes(r.kept)) for r in cut.collect())
+
+
+def test_repeated_strings(spark, rows, docs, nothing, workdir):
+    assert _kept(suffixes.remove_repeats(spark, docs, f"{workdir}/a")) == _without_repeats(rows)
     short = suffixes.shorten_documents(spark, docs, f"{workdir}/b")
     assert short.columns == docs.columns and short.where("text = ''").count() == 0
     assert suffixes.remove_repeats(spark, nothing, f"{workdir}/c").count() == 0
 
 
+def test_shared_passages_go_from_every_copy_of_a_section(spark, workdir):
+    """Made-up letters: a passage of an earlier document stands in sections
+    that a later document, or several texts of one id, repeat."""
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    rows = []
+    for i in range(0, 120, 3):
+        passage = text(rng.randint(50, 90))
+        section = text(60) + passage + text(60)
+        rows += [(i, text(40) + passage + text(40)), (i + 1, section + text(30) + section + text(20) + section),
+                 (i + 2, text(35) + section), (i + 1, text(25) + section + text(10))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert _kept(suffixes.remove_repeats(spark, docs, f"{workdir}/a")) == _without_repeats(rows)
+
+
 def test_quality_counts_and_verdict(spark, docs, nothing):
     good = " ".join(f"word{i}" for i in range(60)) + "."
     junk = "\n".join(f"*** BUY{i} $$$ NOW{i}" for i in range(30))
