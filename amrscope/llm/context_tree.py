@@ -1,15 +1,16 @@
 """Language-model scores by context-tree weighting.
 
 A text is a sequence of words, each closed by a space, and an end. Every byte
-is predicted bit by bit from up to ``DEPTH`` bytes before it in the same word.
+is predicted bit by bit from up to ``DEPTH`` bytes before it, across the ends
+of words.
 For each node of the bit tree, the Krichevsky-Trofimov estimates of all
 context lengths are mixed with the weights that context-tree weighting gives
 them after the training texts.
 
-As contexts stay inside a word, a word always costs the same. The corpus is
-written once as blocks of word numbers; counts and costs are worked out per
-distinct word and return to the blocks, so the number of rows follows the
-blocks' vocabularies and not the text length.
+The corpus is written once as blocks of word numbers. Each block lists its
+distinct strings of a context and the byte after it; these are counted and
+priced in groups with the same two nearest context bytes, and the prices return
+to the blocks. Strings travel as packed arrays, one row per block and group.
 """
 
 from __future__ import annotations
@@ -19,18 +20,19 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amrscope.llm.text import remainder, slices
+from amrscope.llm.text import SLICE_BYTES, remainder, slices
 
 DEPTH = 5
 BLOCK_BYTES = 16 << 20
-SPACE, END = 0x20, 0x00
-# Strings of DEPTH + 1 bytes up to this number travel to the words; beyond,
-# words and strings are joined.
-BROADCAST_STRINGS = 6_000_000
+# Bits of a string below its two nearest context bytes.
+GROUP_SHIFT = 8 * (DEPTH - 1)
+# Strings of one task that wait until equal ones are added up.
+HELD_STRINGS = 4_000_000
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -45,20 +47,34 @@ def log_estimate(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
 
 
-def word_strings(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(strings, word index): for each predicted byte of each word, that byte
-    in the lowest position and its context above, the nearest byte highest.
-    The empty word stands for the end of a text."""
-    closed = [w + b" " if w else b"\0" for w in words]
-    pad = b"\0" * (DEPTH - 1) + b" "
-    data = np.frombuffer(b"".join(pad + w for w in closed), np.uint8).astype(np.uint64)
-    lengths = np.fromiter(map(len, closed), np.int64, len(closed))
-    owner = np.repeat(np.arange(len(closed)), lengths)
-    at = np.arange(len(owner)) + DEPTH * (owner + 1)
-    out = data[at]
+def text_strings(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """(strings, lengths): for each byte of each text, that byte in the lowest
+    position and its context above, the nearest byte highest; and the number
+    of strings of each text. Before a text stand zeros."""
+    pad = b"\0" * DEPTH
+    data = np.frombuffer(b"".join(pad + t for t in texts), np.uint8).astype(np.int64)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    out = data.copy()
     for d in range(1, DEPTH + 1):
-        out |= data[at - d] << np.uint64(8 * (DEPTH + 1 - d))
-    return out.astype(np.int64), owner
+        out[d:] |= data[:-d] << (8 * (DEPTH + 1 - d))
+    inside = np.ones(len(data), bool)
+    inside[((np.cumsum(lengths + DEPTH) - lengths - DEPTH)[:, None] + np.arange(DEPTH)).ravel()] = False
+    return out[inside], lengths
+
+
+def add_up(strings: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct strings in ascending order and their summed counts."""
+    own, at = np.unique(np.concatenate(strings), return_inverse=True)
+    return own, np.bincount(at, np.concatenate(times), len(own)).astype(np.int64)
+
+
+def by_group(strings: np.ndarray, values: np.ndarray) -> dict[str, list]:
+    """Sorted strings and their values as packed rows, one per group."""
+    group = strings >> GROUP_SHIFT
+    starts = np.flatnonzero(np.diff(group, prepend=-1))
+    ends = np.append(starts[1:], len(group))
+    return {"near": group[starts], "strings": pa.array([strings[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+            "packed": pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())}
 
 
 class BitTrees:
@@ -129,11 +145,12 @@ def upper_levels(rows: pa.Table) -> dict[int, tuple[float, float]]:
 
 
 def string_costs(strings: DataFrame) -> DataFrame:
-    """(string, cost): natural log probability of each string's last byte.
+    """(near, strings, packed): natural log probability of each string's last
+    byte, packed by group.
 
     Strings with the same two nearest bytes are handled together: a group
     holds distinct strings, never their occurrences."""
-    dealt = strings.repartition(F.shiftright("string", 8 * (DEPTH - 1)))
+    dealt = strings.repartition(F.shiftright("string", GROUP_SHIFT))
 
     def trees(batches) -> tuple[np.ndarray, BitTrees] | None:
         held = [b for b in batches if b.num_rows]
@@ -157,36 +174,91 @@ def string_costs(strings: DataFrame) -> DataFrame:
             a, b = np.array([upper[k] for k in keys.tolist()]).T
             chance = a[at] + b[at] * tree.chance_of_one()
             cost = np.log(np.where(tree.bit == 1, chance, 1 - chance)).sum(1)
-            yield pa.RecordBatch.from_pydict({"string": own, "cost": cost})
+            order = np.argsort(own)
+            yield pa.RecordBatch.from_pydict(by_group(own[order], cost[order].astype(np.float32)))
 
-    return dealt.mapInArrow(costs, "string long, cost double")
+    return dealt.mapInArrow(costs, "near long, strings binary, packed binary")
 
 
-def word_costs(words: DataFrame, costs: DataFrame, most: int = BROADCAST_STRINGS) -> DataFrame:
-    """(word, times, cost) of each distinct word."""
-    if costs.limit(most + 1).count() <= most:
-        table = costs.toArrow()
-        order = np.argsort(table["string"].to_numpy())
-        shipped = words.sparkSession.sparkContext.broadcast(
-            (table["string"].to_numpy()[order], table["cost"].to_numpy()[order].astype(np.float32)))
-
-        def look_up(batches):
-            known, values = shipped.value
-            for batch in batches:
-                strings, owner = word_strings(batch.column("word").to_pylist())
-                cost = np.bincount(owner, values[np.searchsorted(known, strings)], batch.num_rows)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cost)], names=["word", "times", "cost"])
-
-        return words.mapInArrow(look_up, "word binary, times long, cost double")
-
-    def spell(batches):
+def block_texts(words: list[bytes], numbers: np.ndarray, n_tokens: list[int]):
+    """(index of the first text, texts) of a block, a slice at a time."""
+    closed = [w + b" " if w else b"\0" for w in words]
+    texts, size, start, first = [], 0, 0, 0
+    for k, n in enumerate(n_tokens):
+        text = b"".join(map(closed.__getitem__, numbers[start:start + n].tolist()))
+        start += n
+        if texts and size + len(text) > SLICE_BYTES:
+            yield first, texts
+            texts, size, first = [], 0, k
+        texts.append(text)
+        size += len(text)
+    yield first, texts
+
+
+def block_strings(blocks: DataFrame, modulus: int, held_out: int) -> DataFrame:
+    """(block, near, strings, packed): each block's distinct strings with
+    their counts in the training texts."""
+    def run(batches):
         for batch in batches:
-            strings, owner = word_strings(batch.column("word").to_pylist())
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(owner)) for c in batch.columns), pa.array(strings)],
-                                             names=["word", "times", "string"])
-
-    return (words.mapInArrow(spell, "word binary, times long, string long").join(costs, "string")
-            .groupBy("word").agg(F.max("times").alias("times"), F.sum("cost").alias("cost")))
+            for row in batch.to_pylist():
+                trained = np.array([remainder(i, modulus) != held_out for i in row["doc_ids"]])
+                strings, times = [], []
+                for first, texts in block_texts(row["words"], np.frombuffer(row["numbers"], np.int32), row["n_tokens"]):
+                    found, lengths = text_strings(texts)
+                    counted = np.repeat(trained[first:first + len(texts)], lengths)
+                    own, n = np.unique(found[counted], return_counts=True)
+                    other = np.unique(found[~counted])
+                    strings += [own, other]
+                    times += [n, np.zeros(len(other), np.int64)]
+                out = by_group(*add_up(strings, times))
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(out["near"]), row["block"])} | out)
+
+    return (blocks.select("block", "doc_ids", "n_tokens", "words", "numbers")
+            .mapInArrow(run, "block long, near long, strings binary, packed binary"))
+
+
+def count_strings(listed: DataFrame) -> DataFrame:
+    """(string, times) of each distinct string of all blocks."""
+    def run(batches):
+        strings, times, held, least = [], [], 0, HELD_STRINGS
+        for batch in batches:
+            for own, n in zip(batch.column("strings"), batch.column("packed")):
+                strings.append(np.frombuffer(own.as_py(), np.int64))
+                times.append(np.frombuffer(n.as_py(), np.int64))
+                held += len(strings[-1])
+                if held > least:
+                    strings, times = ([x] for x in add_up(strings, times))
+                    held = len(strings[0])
+                    least = max(HELD_STRINGS, 2 * held)
+        if strings:
+            own, n = add_up(strings, times)
+            yield pa.RecordBatch.from_pydict({"string": own, "times": n})
+
+    return listed.select("near", "strings", "packed").repartition("near").mapInArrow(run, "string long, times long")
+
+
+def return_costs(listed: DataFrame, costs: DataFrame) -> DataFrame:
+    """(block, strings, packed): the cost of each string of each block."""
+    def run(batches):
+        known = values = None
+        for batch in batches:
+            blocks, asked, packed = [], [], []
+            for block, strings, cost in zip(*(batch.column(c).to_pylist() for c in ("block", "strings", "packed"))):
+                own = np.frombuffer(strings, np.int64)
+                if block < 0:
+                    known, values = own, np.frombuffer(cost, np.float32)
+                else:
+                    blocks.append(block)
+                    asked.append(strings)
+                    packed.append(values[np.searchsorted(known, own)].tobytes())
+            yield pa.RecordBatch.from_pydict({"block": pa.array(blocks, pa.int64()), "strings": pa.array(asked, pa.binary()),
+                                              "packed": pa.array(packed, pa.binary())})
+
+    # a group's costs come before the blocks that ask for them
+    rows = costs.select("near", F.lit(-1).cast("long").alias("block"), "strings", "packed").union(
+        listed.select("near", "block", "strings", F.lit(None).cast("binary")))
+    return (rows.repartition("near").sortWithinPartitions("near", "block")
+            .mapInArrow(run, "block long, strings binary, packed binary"))
 
 
 def write_blocks(docs: DataFrame, folder: str, modulus: int, held_out: int) -> None:
@@ -224,37 +296,41 @@ def score_documents(spark: SparkSession, docs: DataFrame, folder: str, modulus:
     words = spark.read.parquet(f"{folder}/words")
     n_train, n_distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count_if(F.col("times") > 0)).first()
 
-    def count_strings(batches):
-        for batch in batches:
-            strings, owner = word_strings(batch.column("word").to_pylist())
-            own, at = np.unique(strings, return_inverse=True)
-            times = np.bincount(at, batch.column("times").to_numpy()[owner], len(own)).astype(np.int64)
-            yield pa.RecordBatch.from_pydict({"string": own, "times": times})
-
-    (words.mapInArrow(count_strings, "string long, times long").groupBy("string").agg(F.sum("times").alias("times"))
-     .write.parquet(f"{folder}/strings"))
+    block_strings(blocks, modulus, held_out).write.option("compression", "zstd").parquet(f"{folder}/block-strings")
+    strings = spark.read.parquet(f"{folder}/block-strings")
+    count_strings(strings).write.parquet(f"{folder}/strings")
     string_costs(spark.read.parquet(f"{folder}/strings")).write.parquet(f"{folder}/costs")
-    costs = word_costs(words, spark.read.parquet(f"{folder}/costs"))
-    returned = listed.select("block", "number", "word").join(costs, "word").select(
-        F.col("block").alias("of_block"), "number", "times", "cost")
+    none = F.lit(None)
+    returned = (listed.select("block", "number", "word").join(words, "word")
+                .select(F.col("block").alias("of_block"), "number", "times", none.cast("binary").alias("strings"),
+                        none.cast("binary").alias("packed"))
+                .union(return_costs(strings, spark.read.parquet(f"{folder}/costs"))
+                       .select("block", none.cast("int"), none.cast("long"), "strings", "packed")))
     total = n_train + 0.5 * (n_distinct + 1)
 
     def score(left: pa.Table, right: pa.Table) -> pa.Table:
         if not left.num_rows:
             return left.select([])
-        order = np.argsort(right["number"].to_numpy())
-        times, cost = right["times"].to_numpy()[order], right["cost"].to_numpy()[order]
+        counted = right.filter(pc.is_valid(right["number"]))
+        times = counted["times"].to_numpy()[np.argsort(counted["number"].to_numpy())]
+        priced = right.filter(pc.is_valid(right["strings"]))
+        known = np.frombuffer(b"".join(priced["strings"].to_pylist()), np.int64)
+        order = np.argsort(known)
+        known, cost = known[order], np.frombuffer(b"".join(priced["packed"].to_pylist()), np.float32)[order]
         row = left.to_pylist()[0]
         numbers = np.frombuffer(row["numbers"], np.int32)
         starts = np.concatenate(([0], np.cumsum(row["n_tokens"])))[:-1]
         per_text = lambda values: np.add.reduceat(values[numbers], starts)
-        ids = row["doc_ids"]
+        ids, scores = row["doc_ids"], []
+        for _, texts in block_texts(row["words"], numbers, row["n_tokens"]):
+            found, lengths = text_strings(texts)
+            scores.append(np.add.reduceat(cost[np.searchsorted(known, found)].astype(float), np.cumsum(lengths) - lengths))
         return pa.table({
             "doc_id": pa.array(ids, pa.int64()), "held_out": [remainder(i, modulus) == held_out for i in ids],
             "n_tokens": pa.array(row["n_tokens"], pa.int64()), "n_known": per_text((times > 0).astype(np.int64)),
             "train_tokens": np.full(len(ids), n_train), "base_score": per_text(np.log10((times + 0.5) / total)),
-            "score": per_text(cost / math.log(10))})
+            "score": np.concatenate(scores) / math.log(10)})
 
-    return (blocks.select("block", "doc_ids", "n_tokens", "numbers").groupBy("block").cogroup(returned.groupBy("of_block"))
+    return (blocks.select("block", "doc_ids", "n_tokens", "words", "numbers").groupBy("block").cogroup(returned.groupBy("of_block"))
             .applyInArrow(score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                           "base_score double, score double"))

@@ -79,7 +79,7 @@ def test_grammar_keeps_documents_apart():
 
 
 def test_context_tree_is_a_distribution_and_learns():
-    strings = context_tree.word_strings([b"aba", b"abc", b""])[0]
+    strings = context_tree.text_strings([b"aba \0", b"abc \0", b"\0"])[0]
     every = np.unique(((strings >> 8 << 8)[:, None] | np.arange(256)).ravel())
     times = np.where(np.isin(every, strings), 40, 0)
     tree = context_tree.BitTrees(every, times, 0)
@@ -90,9 +90,7 @@ def test_context_tree_is_a_distribution_and_learns():
     assert likely[times > 0].min() > 0.2
 
 
-@pytest.mark.parametrize("most", [context_tree.BROADCAST_STRINGS, 0])
-def test_document_scores(spark, rows, docs, workdir, monkeypatch, most):
-    monkeypatch.setattr(context_tree.word_costs, "__defaults__", (most,))
+def test_document_scores(spark, rows, docs, nothing, workdir):
     got = context_tree.score_documents(spark, docs, f"{workdir}/a").collect()
     held = lambda i: zlib.crc32(b"" if i is None else str(i).encode()) % 5 == 1
     tokens = [(r[0], (r[1] or "").encode().lower().split() + [b""]) for r in rows]
@@ -102,6 +100,31 @@ def test_document_scores(spark, rows, docs, workdir, monkeypatch, most):
     want = [(i, held(i), len(t), sum(w in seen for w in t), total, round(base(t), 6)) for i, t in tokens]
     assert _sorted((*r[:5], round(r.base_score, 6)) for r in got) == _sorted(want)
     assert all(r.score < 0 for r in got)
+    # the same tree over all running text at once
+    texts = [b"".join(w + b" " if w else b"\0" for w in t) for _, t in tokens]
+    strings, lengths = context_tree.text_strings(texts)
+    owner = np.repeat(np.arange(len(texts)), lengths)
+    every, at = np.unique(strings, return_inverse=True)
+    times = np.bincount(at, np.array([not held(i) for i, _ in tokens], float)[owner], len(every))
+    tree = context_tree.BitTrees(every, times, 0)
+    chance = tree.chance_of_one()
+    cost = np.log10(np.where(tree.bit == 1, chance, 1 - chance)).sum(1)
+    scores = np.bincount(owner, cost[at])
+    want = sorted((len(t), scores[k]) for k, (_, t) in enumerate(tokens))
+    assert np.allclose(sorted((r.n_tokens, r.score) for r in got), want, rtol=1e-5)
+    assert context_tree.score_documents(spark, nothing, f"{workdir}/b").count() == 0
+
+
+def test_word_order_counts(spark, workdir):
+    """Made-up texts: of two documents that are held out, one has the words in
+    the order of the others and one in reverse."""
+    words = "one two three four five six seven".split()
+    held = [i for i in range(40) if zlib.crc32(str(i).encode()) % 5 == 1][:2]
+    rows = [(i, " ".join(words * 5)) for i in range(40) if i != held[1]] + [(held[1], " ".join(words[::-1] * 5))]
+    got = {r.doc_id: r for r in context_tree.score_documents(
+        spark, spark.createDataFrame(rows, "doc_id long, text string"), f"{workdir}/a").collect()}
+    same, turned = (got[i] for i in held)
+    assert same.base_score == pytest.approx(turned.base_score) and same.score > turned.score + 5
 
 
 def _shingles(text, width):
