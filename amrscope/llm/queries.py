@@ -51,8 +51,9 @@ def simhash_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint of each document, of the document with its last half
     replaced, and how like they and the next document's are.
 
-    ``n_near`` counts the distinct fingerprints within the radius, for the
-    documents whose id is divisible by 100."""
+    For the documents whose id is divisible by 100, ``near_fingerprints`` lists
+    the fingerprints within the radius, and ``n_near`` counts the documents
+    that have them, itself included."""
     docs = read_table(spark, base_dir, "documents")
     texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
     edited = simhash.edited_texts(simhash.with_ranges(texts))
@@ -67,15 +68,18 @@ def simhash_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = output_path(spark, "fingerprints")
     prints.write.parquet(folder)
     prints = spark.read.parquet(folder)
-    near = (simhash.near_fingerprints(prints.where("doc_id % 100 = 0"), prints)
-            .groupBy(F.col("query").alias("fingerprint")).agg(F.count("*").alias("n_near")))
-    rows = simhash.with_next(prints, "fingerprint", "next_fingerprint").join(near, "fingerprint", "left")
-    return rows.select("doc_id", "n_chars", "edited_sha256",
-                       F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-                       F.lpad(F.lower(F.hex("edited_fingerprint")), 16, "0").alias("edited_fingerprint"),
+    digits = lambda name: F.lpad(F.lower(F.hex(name)), 16, "0")
+    members = prints.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    near = (simhash.near_fingerprints(prints.where("doc_id % 100 = 0"), prints).join(members, "fingerprint")
+            .groupBy("query").agg(F.sum("n").alias("n_near"),
+                                  F.sort_array(F.collect_list(digits("fingerprint"))).alias("near_fingerprints")))
+    rows = simhash.with_next(prints, "fingerprint", "next_fingerprint").join(
+        near, (F.col("fingerprint") == F.col("query")) & (F.col("doc_id") % 100 == 0), "left")
+    return rows.select("doc_id", "n_chars", "edited_sha256", digits("fingerprint").alias("fingerprint"),
+                       digits("edited_fingerprint").alias("edited_fingerprint"),
                        simhash.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
                        simhash.likeness("fingerprint", "next_fingerprint").alias("near_next"),
-                       F.when(F.col("doc_id") % 100 == 0, F.col("n_near")).alias("n_near"))
+                       "n_near", "near_fingerprints")
 
 
 def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:

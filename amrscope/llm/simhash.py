@@ -3,9 +3,10 @@ radius, in DataFrame functions only.
 
 Every word votes with its hash, weighted by its length so that short function
 words hardly count; a fingerprint bit is set where the votes for it outweigh
-those against. For the search, the 64 bits are cut into six blocks: two
-fingerprints that differ in at most three bits agree in at least three blocks,
-so they meet in one of the twenty tables keyed by three blocks.
+those against. For the search, the 64 bits are cut into three blocks: where two
+fingerprints differ in at most eleven bits, they differ in at most three bits
+of one block. Each searched fingerprint looks up all such variants of its
+blocks.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 64
-RADIUS = 3
-BLOCKS = 6
+# Texts that share four fifths of their five-word shingles differ in up to eleven bits.
+RADIUS = 11
+BLOCKS = 3
 MAX_WEIGHT = 16
 # Documents of one ordering range, about, and the most ranges.
 RANGE_ROWS = 2000
@@ -29,11 +31,18 @@ def signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def block_masks(blocks: int = BLOCKS, radius: int = RADIUS) -> list[int]:
-    """Masks of all choices of ``blocks - radius`` blocks."""
+def block_variants(radius: int = RADIUS, blocks: int = BLOCKS) -> list[tuple[int, list[int]]]:
+    """(mask, flips) of each block. Two fingerprints within ``radius`` bits
+    agree in at least one block after one of its flips."""
     edges = [BITS * i // blocks for i in range(blocks + 1)]
-    parts = [(1 << b) - (1 << a) for a, b in zip(edges, edges[1:])]
-    return [signed(sum(chosen)) for chosen in combinations(parts, blocks - radius)]
+    out = []
+    for i, (a, b) in enumerate(zip(edges, edges[1:])):
+        # the blocks' shares of radius + 1 cannot all be reached
+        most = (radius + 1 + blocks - 1 - i) // blocks - 1
+        flips = [signed(sum(1 << k for k in chosen)) for n in range(most + 1) for chosen in combinations(range(a, b), n)]
+        if flips:
+            out.append((signed((1 << b) - (1 << a)), flips))
+    return out
 
 
 def fingerprints(rows: DataFrame, text: str, keys: list[str]) -> DataFrame:
@@ -64,15 +73,18 @@ def near_fingerprints(queries: DataFrame, all_rows: DataFrame, radius: int = RAD
     """(query, fingerprint, distance): every distinct fingerprint of
     ``all_rows`` within ``radius`` bits of each distinct one of ``queries``,
     itself included."""
-    masks = F.array(*(F.lit(m) for m in block_masks(BLOCKS, radius)))
-
-    def tables(rows: DataFrame, name: str) -> DataFrame:
-        return (rows.select(F.col("fingerprint").alias(name)).distinct()
-                .select(name, F.posexplode(masks).alias("table", "mask"))
-                .select(name, "table", F.col(name).bitwiseAND(F.col("mask")).alias("blocks")))
-
+    variants = block_variants(radius)
+    numbers = lambda values: f"array({', '.join(f'bigint({v})' for v in values)})"
+    masks = F.expr(numbers(m for m, _ in variants))
+    flips = F.expr(f"array({', '.join(numbers(f) for _, f in variants)})")
+    searched = (queries.select(F.col("fingerprint").alias("query")).distinct()
+                .select("query", F.posexplode(flips).alias("table", "flips"))
+                .select("query", "table", F.explode("flips").alias("flip"))
+                .select("query", "table", F.col("query").bitwiseXOR(F.col("flip")).bitwiseAND(masks[F.col("table")]).alias("block")))
+    listed = (all_rows.select("fingerprint").distinct().select("fingerprint", F.posexplode(masks).alias("table", "mask"))
+              .select("fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("block")))
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint")))
-    return (tables(queries, "query").join(tables(all_rows, "fingerprint"), ["table", "blocks"])
+    return (searched.join(listed, ["table", "block"])
             .select("query", "fingerprint", distance.alias("distance"))
             .where(F.col("distance") <= radius).distinct())
 

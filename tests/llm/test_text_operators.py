@@ -15,8 +15,8 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from amrscope.llm import (bpe, context_tree, jaccard, licenses, mixing, quality, simhash, suffixes, token_shards,
-                          toxicity)
+from amrscope.llm import (bpe, context_tree, jaccard, licenses, mixing, quality, queries, simhash, suffixes,
+                          token_shards, toxicity)
 
 SCHEMA = "doc_id long, text string, source string, key long, n_tokens string"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -220,12 +220,25 @@ def test_license_names_and_notices(spark):
 def test_near_fingerprints_are_all_found(spark):
     rng = random.Random(2)
     base = [rng.getrandbits(64) for _ in range(40)]
-    flipped = [b ^ sum(1 << k for k in rng.sample(range(64), n)) for b in base for n in (1, 3, 4)]
+    flipped = [b ^ sum(1 << k for k in rng.sample(range(64), n)) for b in base for n in (1, 3, 4, 8, 11, 12)]
     prints = sorted({simhash.signed(x) for x in base + flipped})
     rows = spark.createDataFrame([(x,) for x in prints], "fingerprint long")
     distance = lambda a, b: ((a ^ b) & (2 ** 64 - 1)).bit_count()
-    want = {(a, b, distance(a, b)) for a in prints for b in prints if distance(a, b) <= 3}
+    want = {(a, b, distance(a, b)) for a in prints for b in prints if distance(a, b) <= 11}
     assert set(map(tuple, simhash.near_fingerprints(rows, rows).collect())) == want
+    close = {x for x in want if x[2] <= 3}
+    assert set(map(tuple, simhash.near_fingerprints(rows, rows, 3).collect())) == close
+
+
+def test_matching_documents_can_be_told(spark, workdir):
+    """Made-up words: three equal texts and one with a word changed."""
+    words = [f"word{i * i}" for i in range(80)]
+    other = " ".join(words[:40] + ["changed"] + words[41:])
+    texts = {100: " ".join(words), 101: " ".join(words), 102: " ".join(words), 103: other, 104: "something else entirely"}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    got = {r.doc_id: r for r in queries.simhash_fingerprints(spark, workdir).collect()}
+    assert {i for i, r in got.items() if r.fingerprint in got[100].near_fingerprints} == {100, 101, 102, 103}
+    assert got[100].n_near == 4 and got[101].n_near is None
 
 
 def test_misspelled_terms_are_found():
