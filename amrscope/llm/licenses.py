@@ -1,9 +1,10 @@
 """Licence scan: finds text blocks that contain known licence notices.
 
-A block is a line of a document, a notice a set of words. A notice is found
-where the block contains at least the threshold share of its words. As in a
+A block is a line of a document or, as notices are often wrapped, a window of
+words across lines that is little longer than the notice. A notice is a set of
+words, found where a block contains at least the threshold share of them. As in a
 prefix-filtered set join, words are ordered from the rarest in the corpus, and
-a block is compared only if it holds one of the notice's first words, is long
+a line is compared only if it holds one of the notice's first words, is long
 enough, and still can reach the threshold from the position of the first
 common word. The notices are a fixed list; the blocks are never paired with
 each other.
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter, deque
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -69,6 +71,24 @@ def word_frequencies(docs: DataFrame, vocabulary: list[bytes]) -> dict[bytes, in
     return {w: 0 for w in vocabulary} | {bytes(r.word): r.n for r in rows}
 
 
+def most_together(words: list[bytes], notice: frozenset[bytes], reach: int) -> int:
+    """Most distinct words of the notice among ``reach`` consecutive words."""
+    held: deque[tuple[int, bytes]] = deque()
+    times: Counter[bytes] = Counter()
+    most = 0
+    for i, word in enumerate(words):
+        if word in notice:
+            held.append((i, word))
+            times[word] += 1
+            while held[0][0] <= i - reach:
+                gone = held.popleft()[1]
+                times[gone] -= 1
+                if not times[gone]:
+                    del times[gone]
+            most = max(most, len(times))
+    return most
+
+
 class NoticeIndex:
     """Notices by their prefix words under the corpus-wide frequency order."""
 
@@ -76,10 +96,12 @@ class NoticeIndex:
         rank = {w: i for i, (w, _) in enumerate(sorted(frequencies.items(), key=lambda x: (x[1], x[0])))}
         self.by_word: dict[bytes, list[tuple[int, int]]] = {}
         self.notices = []
+        self.windows = []
         for k, (label, text) in enumerate(notices):
             words = sorted({w.encode() for w in text.split()}, key=rank.__getitem__)
             least = math.ceil(containment * len(words) - 1e-9)
             self.notices.append((label, words, least))
+            self.windows.append((label, frozenset(words), least, math.ceil(len(text.split()) / containment)))
             for position, word in enumerate(words[:len(words) - least + 1]):
                 self.by_word.setdefault(word, []).append((k, position))
         self.prefixes = frozenset(self.by_word)
@@ -100,6 +122,15 @@ class NoticeIndex:
                     out.append((label, common / len(notice)))
         return out
 
+    def scan_windows(self, words: list[bytes], present: set[bytes]) -> list[tuple[str, float]]:
+        """(label, containment) of every notice that a window of the text
+        contains; ``present`` are the text's distinct words."""
+        out = []
+        for label, notice, least, reach in self.windows:
+            if len(notice & present) >= least and (common := most_together(words, notice, reach)) >= least:
+                out.append((label, common / len(notice)))
+        return out
+
 
 def phrase_starts(words: list[bytes], phrase: list[bytes]) -> list[int]:
     """Where the phrase's words stand one after another."""
@@ -130,10 +161,12 @@ def scan_licenses(docs: DataFrame, containment: float = CONTAINMENT) -> DataFram
                         base.add(label)
                         score = 1.0
             if index.prefixes & present:
+                found = index.scan_windows(words, present)
                 for line in text.split(b"\n"):
-                    for label, share in index.scan(line.translate(TO_SPACE).split()):
-                        labels.add(label)
-                        score = max(score, share)
+                    found += index.scan(line.translate(TO_SPACE).split())
+                for label, share in found:
+                    labels.add(label)
+                    score = max(score, share)
             rows.append((len(words), len(starts), min(starts, default=None), max(starts, default=None),
                          ",".join(sorted(base)), ",".join(sorted(base | labels)), score))
         names = ("n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score")

@@ -217,6 +217,16 @@ def test_license_names_and_notices(spark):
     assert got[6][4:] == ("", "cc-by-nc")
 
 
+def test_wrapped_notices_are_found(spark):
+    bsd = ("# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided "
+           "that the following conditions\n# are met:")
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0."
+    apart = "subject to the terms\n" + "of other words " * 9 + "\nthe mozilla public\nlicense"
+    docs = spark.createDataFrame([(1, bsd), (2, "x " * 500 + mpl), (3, apart)], "doc_id long, text string")
+    got = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs).collect()}
+    assert got == {1: ("bsd", 1.0), 2: ("mpl", 1.0), 3: ("", 0.0)}
+
+
 def test_near_fingerprints_are_all_found(spark):
     rng = random.Random(2)
     base = [rng.getrandbits(64) for _ in range(40)]
