@@ -15,6 +15,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from amrscope.llm import (bpe, context_tree, jaccard, licenses, mixing, quality, queries, simhash, suffixes,
                           token_shards, toxicity)
 
@@ -149,6 +150,18 @@ def test_shingle_links(spark, rows, docs, nothing, workdir, monkeypatch, block):
     assert jaccard.link_documents(spark, nothing, f"{workdir}/b").count() == 0
 
 
+def test_texts_without_an_own_id_are_kept(spark):
+    """Made-up words; document 8 is a near copy of a text without an id, and
+    document 9 of one of the two texts with id 7."""
+    text = lambda name, n=90: " ".join(f"{name}{i}" for i in range(n))
+    a, b, c, d = map(text, "abcd")
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, c), (8, a + " end"), (9, d + " end"), (10, text("e"))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert _sorted((r.doc_id, r.text) for r in got) == _sorted([(None, a), (None, b), (7, c), (7, d), (10, text("e"))])
+
+
 def test_words_are_encoded_like_whole_texts():
     """Made-up texts where case, marks, punctuation and white space meet."""
     encoder = token_shards.load_encoder(token_shards.word_vocabulary())
