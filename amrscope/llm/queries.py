@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from amrscope.llm import bpe, context_tree, jaccard, licenses, mixing, quality, simhash, suffixes, token_shards, toxicity
+from amrscope.llm import (bpe, context_tree, impact_search, jaccard, licenses, mixing, quality, simhash, suffixes,
+                          token_shards, toxicity)
 from amrscope.session import output_path
 from amrscope.sources.tables import read_table
 
@@ -100,3 +101,12 @@ def quality_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for all documents."""
     docs = read_table(spark, base_dir, "documents")
     return quality.judge_quality(docs, quality.fit_quality_field(docs, read_table(spark, base_dir, "labels")))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 vectors of ``embeddings`` with the largest inner product, for each
+    whose id is divisible by 20; components count in 64ths."""
+    vectors = read_table(spark, base_dir, "embeddings").select("vec_id", impact_search.quantised("embedding").alias("values"))
+    folder = output_path(spark, "impact-index")
+    index = impact_search.build_index(vectors, f"{folder}/index")
+    return impact_search.search_index(spark, index, vectors.where("vec_id % 20 = 0"), folder)
