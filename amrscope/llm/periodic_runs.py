@@ -183,7 +183,9 @@ def _kernel(ids: list, texts: list[bytes]) -> dict:
                   hashlib.sha256(collapsed).hexdigest(), collapsed.decode()]
         for column, value in zip(out.values(), values, strict=True):
             column.append(value)
-    return out
+    # a batch without runs has columns of nulls only
+    longest = ("start", "length", "period", "exponent_milli")
+    return out | {name: pa.array(out[name], pa.int64()) for name in longest}
 
 
 def collapse_runs(docs: DataFrame) -> DataFrame:

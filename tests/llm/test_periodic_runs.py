@@ -68,6 +68,17 @@ def test_collapsed_documents(spark):
     assert periodic_runs.collapse_runs(docs.limit(0)).collect() == []
 
 
+def test_batches_with_and_without_runs(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        texts = ["no run"] * 4 + ["go " * 9] * 2 + ["no run"] * 3
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+        got = periodic_runs.collapse_runs(docs).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert [r.length for r in got] == [None] * 4 + [9] * 2 + [None] * 3
+
+
 @pytest.mark.parametrize("period", [1, 700, 5000])
 def test_long_text(period):
     words = np.arange(period)[np.arange(30_000) % period]
