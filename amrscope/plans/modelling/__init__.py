@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from amrscope.models import custom
 from amrscope.models.benchmark import benchmark, run_presets, scored_union
-from amrscope.models import tuning
-from amrscope.models.design import KEY, Design, binary_vectors
+from amrscope.models import boosting, tuning
+from amrscope.models.boosting import GeneTable
+from amrscope.models.design import KEY, Design
 from amrscope.models.neighbours import knn_predict
 from amrscope.models.presets import FAMILIES, fit_preset
 from amrscope.operators import genes, splits as sp
@@ -30,7 +31,7 @@ from amrscope.plans.evaluation import fold_of
 from amrscope.plans.genomes import (build_feature_matrix, feature_table, gene_prevalence, presence_pairs,
                                     searched_genomes)
 from amrscope.plans.splits import benchmark_subset
-from amrscope.session import output_path
+from amrscope.session import fresh_path, output_path
 from amrscope.operators import evaluation as ev
 from amrscope.operators import labels as lab
 from amrscope.operators.evaluation import metric_columns
@@ -266,21 +267,22 @@ def compare_feature_sets(spark: SparkSession, base_dir: str, drug: str = DRUG,
 
 OUTER_K = 5
 INNER_K = 3
-SEARCH_MODEL = "tuned_gbt"
+SEARCH_MODEL = "tuned_boosting"
 
 
-def _search_rows(spark: SparkSession, base_dir: str, drug: str, outer_k: int, seed: int) -> DataFrame:
-    """``assembly_accession, x, y, fold``: the drug's genomes as 0/1 vectors
-    over the kept genes with their outer stratified fold, checkpointed
-    because every trial scans them."""
+def search_table(spark: SparkSession, base_dir: str, drug: str = DRUG, outer_k: int = OUTER_K, inner_k: int = INNER_K,
+                 seed: int = 42) -> GeneTable:
+    """The drug's genomes with their folds: column 0 has the outer stratified
+    folds, column 1 + f the inner ones among the genomes outside outer fold f."""
     matrix, vocab = feature_table(spark, base_dir, drug)
-    folds = sp.stratified_folds(matrix, outer_k, seed).select(KEY, "fold")
-    vectors = binary_vectors(matrix.select(KEY, "features", "y"), vocab)
-    return vectors.join(folds, on=KEY, how="inner").select(KEY, "x", "y", "fold").checkpoint()
-
-
-def _inner_folds(train: DataFrame, inner_k: int, seed: int) -> DataFrame:
-    return sp.stratified_folds(train.select(KEY, "y"), inner_k, seed, salt="inner").select(KEY, "fold")
+    outer = sp.stratified_folds(matrix, outer_k, seed).select(KEY, "y", "fold")
+    others = outer.select(KEY, "y", "fold", F.explode(F.sequence(F.lit(0), F.lit(outer_k - 1))).alias("outside")).where("fold != outside")
+    inner = sp.hashed_rank(others, ["outside", "y"], seed, "inner").groupBy(KEY, "fold").agg(
+        F.map_from_entries(F.collect_list(F.struct("outside", (F.col("_rank") % inner_k).cast("int")))).alias("inner"))
+    folds = F.concat(F.array("fold"), F.transform(F.sequence(F.lit(0), F.lit(outer_k - 1)),
+                                                  lambda f: F.coalesce(F.try_element_at("inner", f), F.lit(-1))))
+    rows = matrix.select(KEY, "features", "y").join(inner.select(KEY, folds.alias("folds")), KEY)
+    return GeneTable.write(rows, vocab, fresh_path(spark, "search-table"))
 
 
 TRIAL_COLUMNS = ("trial int, params map<string,double>, objective double, mean_auc double, "
@@ -298,19 +300,16 @@ def trial_table(spark: SparkSession, trials: list, penalty: float = 2.0) -> Data
 
 def tune_hyperparameters(spark: SparkSession, base_dir: str, drug: str = DRUG, outer_fold: int = 0,
                          n_trials: int = 100, outer_k: int = OUTER_K, inner_k: int = INNER_K,
-                         penalty: float = 2.0, seed: int = 42, parallelism: int = 8,
+                         penalty: float = 2.0, seed: int = 42,
                          settings: list[dict[str, float]] | None = None) -> DataFrame:
     """Seeded boosted-tree search on the training genomes of one outer fold.
 
     Each trial is scored by inner stratified folds (mean AUC minus
     ``penalty`` x mean very-major-error fraction at p >= 0.5); poor trials
-    are pruned by the running-median rule.  Fits are distributed MLlib
-    jobs, ``parallelism`` trials at a time.
+    are pruned by the running-median rule.
     """
-    rows = _search_rows(spark, base_dir, drug, outer_k, seed)
-    train = rows.filter(F.col("fold") != outer_fold).select(KEY, "x", "y")
-    trials = tuning.tune(train, _inner_folds(train, inner_k, seed), n_trials, inner_k, penalty, seed,
-                         parallelism=parallelism, settings=settings)
+    table = search_table(spark, base_dir, drug, outer_k, inner_k, seed)
+    trials = tuning.tune(table, [1 + outer_fold], n_trials, inner_k, penalty, seed, settings=settings)[0]
     return trial_table(spark, trials, penalty)
 
 
@@ -320,18 +319,12 @@ def _as_predictions(scored: DataFrame, drug: str, model: str = SEARCH_MODEL) ->
     return scored.select(F.lit(model).alias("model_name"), F.lit(drug).alias("antibiotic"),
                          F.col("fold").cast("int").alias("fold"), KEY, F.col("y").alias("y_true"),
                          F.col("prob").alias("prob_resistant"), F.lit(None).cast("double").alias("margin"),
-                         "y_pred")
-
-
-def _fit_boosted(train: DataFrame, params: dict[str, float], seed: int):
-    weight = tuning.positive_weight(train)
-    return tuning.boosted_trees(params, seed).fit(tuning.with_positive_weight(train, F.lit(weight)))
+                         F.when(F.col("prob") >= 0.5, 1).otherwise(0).alias("y_pred"))
 
 
 def nested_cv(spark: SparkSession, base_dir: str, drug: str = DRUG, outer_k: int = OUTER_K,
               inner_k: int = INNER_K, n_trials: int = 100, penalty: float = 2.0, seed: int = 42,
-              parallelism: int = 8, settings: list[dict[str, float]] | None = None,
-              out_dir: str | None = None) -> DataFrame:
+              settings: list[dict[str, float]] | None = None, out_dir: str | None = None) -> DataFrame:
     """Tune inside each outer fold, refit the best setting on that fold's
     training genomes and score its held-out genomes.
 
@@ -339,26 +332,20 @@ def nested_cv(spark: SparkSession, base_dir: str, drug: str = DRUG, outer_k: int
     ``fold_scores`` (genome scores), ``fold_params`` and ``summary`` (mean
     and sample sd of seven metrics with error gates on the means).
     """
-    rows = _search_rows(spark, base_dir, drug, outer_k, seed)
+    table = search_table(spark, base_dir, drug, outer_k, inner_k, seed)
     base = out_dir or output_path(spark, "nested-cv")
-    chosen, scored = [], None
-    for f in range(outer_k):
-        train = rows.filter(F.col("fold") != f).select(KEY, "x", "y")
-        test = rows.filter(F.col("fold") == f).select(KEY, "x", "y")
-        trials = tuning.tune(train, _inner_folds(train, inner_k, seed), n_trials, inner_k, penalty, seed,
-                             parallelism=parallelism, settings=settings)
-        best = tuning.best_trial(trials, penalty)
-        model = _fit_boosted(train, best.params, seed)
-        part = tuning.score(model, test).withColumn("fold", F.lit(f)).checkpoint()
-        scored = part if scored is None else scored.unionByName(part)
-        chosen.append((f, {k: float(v) for k, v in best.params.items()}))
-    preds = _as_predictions(scored, drug).checkpoint()
+    searches = tuning.tune(table, range(1, 1 + outer_k), n_trials, inner_k, penalty, seed, settings=settings)
+    best = [tuning.best_trial(trials, penalty).params for trials in searches]
+    chosen = [(f, {k: float(v) for k, v in params.items()}) for f, params in enumerate(best)]
+    # the number of a fit is the fold that it held out
+    scored = table.scores([(params, 0, f) for f, params in enumerate(best)], seed)
+    preds = _as_predictions(scored.withColumnRenamed("fit", "fold"), drug).checkpoint()
     preds.write.mode("overwrite").parquet(f"{base}/fold_scores")
     params = spark.createDataFrame(chosen, "fold int, params map<string,double>")
     params.write.mode("overwrite").parquet(f"{base}/fold_params")
     ev.cv_summary(preds).write.mode("overwrite").parquet(f"{base}/summary")
-    sizes = rows.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"))
-    total = rows.select(F.count(F.lit(1))).scalar()
+    sizes = preds.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"))
+    total = preds.select(F.count(F.lit(1))).scalar()
     metrics = ev.binary_metrics(preds).join(ev.roc_auc(preds).select(*ev.GROUP, "auc"), on=list(ev.GROUP),
                                             how="left")
     return (metrics.join(sizes, on="fold", how="inner").join(params, on="fold", how="inner")
@@ -405,24 +392,20 @@ def fit_final_model(spark: SparkSession, base_dir: str, drug: str = DRUG,
     genomes, choose the operating threshold from out-of-fold scores and
     save the model with its report.
 
-    Side outputs below ``out_dir``: ``model`` (MLlib format),
-    ``predictions`` (the saved model's scores of every genome),
+    Side outputs below ``out_dir``: ``model`` (the trees, one row per node;
+    :func:`amrscope.models.boosting.tree_scores` applies them), ``predictions`` (the saved model's scores of every genome),
     ``oof_scores``, ``threshold_sweep`` and ``report``.
     """
     if params is None:
         consensus = consensus_params(spark, base_dir, drug, outer_k=outer_k, seed=seed, **search)
         params = {r.param: r.value for r in consensus.collect()}
-    rows = _search_rows(spark, base_dir, drug, outer_k, seed)
+    table = search_table(spark, base_dir, drug, outer_k, seed=seed)
     base = out_dir or output_path(spark, "final-model")
-    everything = rows.select(KEY, "x", "y")
-    model = _fit_boosted(everything, params, seed)
-    model.write().overwrite().save(f"{base}/model")
-    tuning.score(model, everything).write.mode("overwrite").parquet(f"{base}/predictions")
-    oof = None
-    for f in range(outer_k):
-        m = _fit_boosted(rows.filter(F.col("fold") != f).select(KEY, "x", "y"), params, seed)
-        part = tuning.score(m, rows.filter(F.col("fold") == f)).withColumn("fold", F.lit(f)).checkpoint()
-        oof = part if oof is None else oof.unionByName(part)
+    table.trees(params, seed=seed).write.mode("overwrite").parquet(f"{base}/model")
+    matrix = build_feature_matrix(spark, base_dir, drug)
+    boosting.tree_scores(spark.read.parquet(f"{base}/model"), matrix).select(KEY, "y", "prob").write.mode(
+        "overwrite").parquet(f"{base}/predictions")
+    oof = table.scores([(params, 0, f) for f in range(outer_k)], seed).withColumnRenamed("fit", "fold")
     preds = _as_predictions(oof, drug).checkpoint()
     preds.write.mode("overwrite").parquet(f"{base}/oof_scores")
     by = ("model_name", "antibiotic")
@@ -431,10 +414,10 @@ def fit_final_model(spark: SparkSession, base_dir: str, drug: str = DRUG,
     pick = ev.pick_threshold(sweep, by, target)
     gates = sweep.select(*by, "threshold", "vme_pass", "me_pass")
     auc = ev.roc_auc(preds, by).select(*by, "auc")
-    n_genomes = rows.select(F.count(F.lit(1))).scalar()
+    n_genomes = preds.select(F.count(F.lit(1))).scalar()
     report = (pick.join(gates, on=[*by, "threshold"], how="inner").join(auc, on=list(by), how="left")
               .select(F.lit(n_genomes).cast("bigint").alias("n_genomes"),
-                      F.lit(len(kept_vocabulary(spark, base_dir))).cast("bigint").alias("n_features"),
+                      F.lit(len(table.genes)).cast("bigint").alias("n_features"),
                       "threshold", F.col("auc").cast("double").alias("auc"), "macro_f1", "vme_pct", "me_pct",
                       "vme_pass", "me_pass")).checkpoint()
     report.write.mode("overwrite").json(f"{base}/report")
