@@ -131,6 +131,19 @@ def class_balance(tests: DataFrame) -> DataFrame:
                .withColumn("balance", balance_label(F.col("ratio"))))
 
 
+def cohort_tests(tests: DataFrame, species: str, drug_class: str, standard: str = "CLSI",
+                 drugs: Sequence[str] | None = None) -> DataFrame:
+    """Tests of one species, drug class and testing standard, with their
+    ``binary_class``; tests without one are dropped."""
+    sel = tests.filter((F.col("species") == species) & (F.col("antibiotic_class") == drug_class)
+                       & (F.col("testing_standard") == standard))
+    if drugs is not None:
+        sel = sel.filter(F.col("antibiotic").isin(list(drugs)))
+    ph = F.col("resistance_phenotype")
+    binary = (F.when(ph.isin(R, I), F.lit("non-susceptible")).when(ph == S, F.lit("susceptible")))
+    return sel.withColumn("binary_class", binary).filter(F.col("binary_class").isNotNull())
+
+
 def export_cohort(tests: DataFrame, species: str, drug_class: str, standard: str = "CLSI",
                   drugs: Sequence[str] | None = None) -> DataFrame:
     """Binarised cohort of one species, drug class and testing standard.
@@ -139,13 +152,7 @@ def export_cohort(tests: DataFrame, species: str, drug_class: str, standard: str
     row per (assembly, drug, binary class); the smallest biosample is kept
     when an assembly is linked to several isolates.
     """
-    sel = tests.filter((F.col("species") == species) & (F.col("antibiotic_class") == drug_class)
-                       & (F.col("testing_standard") == standard))
-    if drugs is not None:
-        sel = sel.filter(F.col("antibiotic").isin(list(drugs)))
-    ph = F.col("resistance_phenotype")
-    binary = (F.when(ph.isin(R, I), F.lit("non-susceptible")).when(ph == S, F.lit("susceptible")))
-    return (sel.withColumn("binary_class", binary).filter(F.col("binary_class").isNotNull())
+    return (cohort_tests(tests, species, drug_class, standard, drugs)
                .groupBy("assembly_accession", "antibiotic", "binary_class")
                .agg(F.min("biosample").alias("biosample"))
                .select("assembly_accession", "biosample", "antibiotic", "binary_class"))

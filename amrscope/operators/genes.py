@@ -105,17 +105,21 @@ def require_kept(prevalence: DataFrame) -> DataFrame:
 
 
 def feature_matrix(genomes: DataFrame, pairs: DataFrame, kept_genes: DataFrame,
-                   labels: DataFrame) -> DataFrame:
+                   labels: DataFrame, keep_unlabelled: bool = False) -> DataFrame:
     """Model-ready rows: labelled, searched genomes with their kept genes.
 
     ``features`` is sorted by code point; a searched genome that carries no
-    kept gene gets an empty array.
+    kept gene gets an empty array.  ``keep_unlabelled`` keeps the other
+    searched genomes too, without a label.
     """
     kept_pairs = pairs.join(kept_genes.select("gene"), on="gene", how="left_semi")
     per_genome = kept_pairs.groupBy("assembly_accession").agg(
         F.array_sort(F.collect_list("gene")).alias("features"))
-    rows = labels.join(genomes.select("assembly_accession").distinct(), on="assembly_accession",
-                       how="left_semi")
+    searched = genomes.select("assembly_accession").distinct()
+    if keep_unlabelled:
+        rows = searched.join(labels, on="assembly_accession", how="left")
+    else:
+        rows = labels.join(searched, on="assembly_accession", how="left_semi")
     return (rows.join(per_genome, on="assembly_accession", how="left")
                 .select("assembly_accession",
                         F.coalesce(F.col("features"), F.array().cast("array<string>")).alias("features"),

@@ -35,6 +35,17 @@ def encode_labels(tests: DataFrame, drug: str) -> DataFrame:
     return first.select("assembly_accession", y.alias("y")).filter(F.col("y").isNotNull())
 
 
+def encode_column(rows: DataFrame, column: str, positive: str, negative: str, order: list[str]) -> DataFrame:
+    """0/1 label per genome from any column with two label values.
+
+    The first row per genome by ``order``, then by the column decides, before
+    other values are dropped."""
+    first = first_per_key(rows.select("assembly_accession", *order, F.col(column).alias("_label")), ["assembly_accession"],
+                          [*order, "_label"], ["_label"])
+    y = F.when(F.col("_label") == positive, 1).when(F.col("_label") == negative, 0)
+    return first.select("assembly_accession", y.alias("y")).filter(F.col("y").isNotNull())
+
+
 def pool_labels(tests: DataFrame, class_drugs: DataFrame, genomes: DataFrame) -> DataFrame:
     """Pool resistant/susceptible labels across the drugs of a class.
 

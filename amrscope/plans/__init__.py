@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-AREAS = ("cohort", "genomes", "statistics", "evaluation", "splits", "streams", "modelling")
+AREAS = ("cohort", "genomes", "statistics", "evaluation", "splits", "streams", "modelling", "raw_files")
 
 
 def reference_sql() -> dict[str, str]:

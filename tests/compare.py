@@ -11,7 +11,8 @@ import numpy as np
 import pandas as pd
 
 TABLES = ("ast_records", "drug_classes", "taxonomy", "assembly_links", "accession_requests",
-          "genome_downloads", "finder_runs", "gene_hits", "predictions", "attributions")
+          "genome_downloads", "finder_runs", "gene_hits", "predictions", "attributions",
+          "ast_exports", "finder_files")
 
 
 def duck(base_dir: str, sql: str) -> pd.DataFrame:
