@@ -20,19 +20,23 @@ def drop_conflicts(tests: DataFrame, key: str = "assembly_accession", drug: str
     return agg.filter(F.col("_lo") == F.col("_hi")).select(key, drug, F.col("_lo").alias(label))
 
 
-def encode_labels(tests: DataFrame, drug: str) -> DataFrame:
-    """0/1 label per genome for one drug.
+def encode_drug_labels(tests: DataFrame) -> DataFrame:
+    """0/1 label per drug and genome.
 
     The first row per genome wins (earliest ``create_date``, then smallest
     phenotype, NULLs last) before mapping; a genome whose winning phenotype
     is neither resistant nor susceptible is dropped.
     """
-    rows = (tests.filter(F.col("antibiotic") == drug)
-                 .withColumn("resistance_phenotype", normalized_phenotype("resistance_phenotype")))
-    first = first_per_key(rows, ["assembly_accession"], ["create_date", "resistance_phenotype"],
+    rows = tests.withColumn("resistance_phenotype", normalized_phenotype("resistance_phenotype"))
+    first = first_per_key(rows, ["antibiotic", "assembly_accession"], ["create_date", "resistance_phenotype"],
                           ["resistance_phenotype"])
     y = F.when(F.col("resistance_phenotype") == R, F.lit(1)).when(F.col("resistance_phenotype") == S, F.lit(0))
-    return first.select("assembly_accession", y.alias("y")).filter(F.col("y").isNotNull())
+    return first.select("antibiotic", "assembly_accession", y.alias("y")).filter(F.col("y").isNotNull())
+
+
+def encode_labels(tests: DataFrame, drug: str) -> DataFrame:
+    """0/1 label per genome for one drug, see :func:`encode_drug_labels`."""
+    return encode_drug_labels(tests.filter(F.col("antibiotic") == drug)).select("assembly_accession", "y")
 
 
 def encode_column(rows: DataFrame, column: str, positive: str, negative: str, order: list[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,12 +47,16 @@ def _genus(spark, base_dir):
     return iso.join(tax, on="species", how="inner").select("biosample", "genus")
 
 
+def genome_values(spark: SparkSession, base_dir: str, column: str) -> DataFrame:
+    """A column of the tests, or the genus, for each genome."""
+    source = _genus(spark, base_dir) if column == "genus" else read_table(spark, base_dir, "ast_records")
+    return sp.genome_attribute(_links(spark, base_dir), source, column)
+
+
 def group_split(spark: SparkSession, base_dir: str, drug: str = "tobraxin", group_by: str = "geo_country",
                 frac: float = 0.2, seed: int = 42) -> DataFrame:
     """Whole groups (country, or genus) to train or test."""
-    source = _genus(spark, base_dir) if group_by == "genus" else read_table(spark, base_dir, "ast_records")
-    groups = sp.genome_attribute(_links(spark, base_dir), source, group_by)
-    return sp.group_split(build_feature_matrix(spark, base_dir, drug), groups, frac, seed)
+    return sp.group_split(build_feature_matrix(spark, base_dir, drug), genome_values(spark, base_dir, group_by), frac, seed)
 
 
 def temporal_split(spark: SparkSession, base_dir: str, drug: str = "tobraxin", cutoff: int = 2022) -> DataFrame:
@@ -60,11 +65,25 @@ def temporal_split(spark: SparkSession, base_dir: str, drug: str = "tobraxin", c
                              read_table(spark, base_dir, "ast_records"), cutoff)
 
 
+def familiar_and_unfamiliar(spark: SparkSession, base_dir: str, matrix: DataFrame) -> DataFrame:
+    """``strategy, assembly_accession, y, split``: the genomes of ``matrix``
+    split at random and by genus, time, country and source, with the defaults
+    of these splits. Genomes on neither side are left out."""
+    values = lambda column: genome_values(spark, base_dir, column)
+    parts = {
+        "random": sp.stratified_holdout(matrix), "genus": sp.group_split(matrix, values("genus")),
+        "time": sp.temporal_split(matrix, _links(spark, base_dir), read_table(spark, base_dir, "ast_records")),
+        "country": sp.attribute_split(matrix, values("geo_country"), ["India"]),
+        "source": sp.attribute_split(matrix, values("isolation_type"), ["environmental/other"])}
+    rows = [df.select(F.lit(name).alias("strategy"), "assembly_accession", "y", "split") for name, df in parts.items()]
+    side = F.when(F.col("split").isin("train", "pool"), "train").when(F.col("split").isin("test", "held_out"), "test")
+    return reduce(DataFrame.unionByName, rows).withColumn("split", side).where("split is not null")
+
+
 def attribute_split(spark: SparkSession, base_dir: str, drug: str = "tobraxin", attribute: str = "geo_country",
                     values: Sequence[str] = ("India",)) -> DataFrame:
     """Genomes with a chosen attribute value form the test set."""
-    attr = sp.genome_attribute(_links(spark, base_dir), read_table(spark, base_dir, "ast_records"), attribute)
-    return sp.attribute_split(build_feature_matrix(spark, base_dir, drug), attr, values)
+    return sp.attribute_split(build_feature_matrix(spark, base_dir, drug), genome_values(spark, base_dir, attribute), values)
 
 
 def class_weights(spark: SparkSession, base_dir: str, drug: str = "tobraxin") -> DataFrame:
