@@ -65,15 +65,15 @@ def dense_presence(genomes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Long 0/1 matrix over every genome x every gene.
 
     The gene list is the finder's catalogue of observed genes, a bounded
-    dimension; it is shipped once as a scalar subquery and exploded per
-    genome, then the sparse pairs mark presence.
+    dimension; it is shipped once as a scalar subquery and exploded beside
+    each genome's own genes, so the grid itself is never shuffled.
     """
     gene_list = pairs.select(F.array_sort(F.collect_set("gene"))).scalar()
-    grid = genomes.select("assembly_accession", F.explode(gene_list).alias("gene"))
-    marked = pairs.withColumn("present", F.lit(1))
-    return (grid.join(marked, on=["assembly_accession", "gene"], how="left")
-                .select("assembly_accession", "gene",
-                        F.coalesce(F.col("present"), F.lit(0)).alias("present")))
+    carried = pairs.groupBy("assembly_accession").agg(F.collect_list("gene").alias("carried"))
+    grid = genomes.join(carried, "assembly_accession", "left").select(
+        "assembly_accession", "carried", F.explode(gene_list).alias("gene"))
+    present = F.coalesce(F.array_contains("carried", F.col("gene")), F.lit(False))
+    return grid.select("assembly_accession", "gene", present.cast("int").alias("present"))
 
 
 def gene_prevalence(genomes: DataFrame, pairs: DataFrame, lo: float | None = 0.01,

@@ -19,7 +19,6 @@ from amrscope.functions.mic import log2_bin, log2_mic, mic_label
 from amrscope.functions.numeric import median_of
 from amrscope.functions.stats import mann_whitney_p_udf, spearman_p_udf
 from amrscope.functions.text import normalized_phenotype, normalized_sign
-from amrscope.operators.ordering import preceding_sums, score_bucket
 
 R, S = "resistant", "susceptible"
 
@@ -213,40 +212,36 @@ def isolate_drug_values(ast: DataFrame) -> DataFrame:
             .agg(F.avg(F.col("log2_bin").cast("double")).alias("v")))
 
 
-def _mid_ranks(pairs: DataFrame, value: str, out: str) -> DataFrame:
-    """Mid-rank of ``value`` within each drug pair, from per-value counts."""
-    counts = pairs.groupBy("antibiotic_a", "antibiotic_b", value).agg(F.count(F.lit(1)).alias("c"))
-    ranked = preceding_sums(counts, ["antibiotic_a", "antibiotic_b"], [value], ["c"],
-                            score_bucket(F.col(value)))
-    return ranked.select("antibiotic_a", "antibiotic_b", value,
-                         (F.col("c_before") + (F.col("c") + 1) / 2.0).alias(out))
+def _mid_rank(value: str) -> Column:
+    """Mid-rank of a value within its drug pair, from the joint counts ``c``."""
+    upto = Window.partitionBy("antibiotic_a", "antibiotic_b").orderBy(value).rangeBetween(Window.unboundedPreceding, 0)
+    equal = Window.partitionBy("antibiotic_a", "antibiotic_b", value)
+    return F.sum("c").over(upto) - (F.sum("c").over(equal) - 1) / 2
 
 
 def mic_correlation(ast: DataFrame, min_pairs: int = 10) -> DataFrame:
     """Spearman correlation of MIC bins for every ordered pair of drugs.
 
-    Pairs are formed per isolate between the drugs it was tested with (a
-    bounded set), ranks are mid-ranks within each pair's common isolates,
-    and the correlation of the ranks is a grouped aggregate.
+    Isolates are counted per pair of drugs and pair of values, between the drugs
+    each was tested with (a bounded set). Mid-ranks and the correlation follow
+    from these counts; no rank is joined back to an isolate.
     """
     vals = isolate_drug_values(ast)
     eligible = vals.groupBy("antibiotic").agg(F.count(F.lit(1)).alias("k")).filter(F.col("k") >= min_pairs)
     vals = vals.join(eligible.select("antibiotic"), on="antibiotic", how="left_semi")
     a = vals.select("biosample", F.col("antibiotic").alias("antibiotic_a"), F.col("v").alias("x"))
     b = vals.select("biosample", F.col("antibiotic").alias("antibiotic_b"), F.col("v").alias("y"))
-    pairs = a.join(b, on="biosample", how="inner").filter(F.col("antibiotic_a") != F.col("antibiotic_b"))
-    rx = _mid_ranks(pairs, "x", "rx")
-    ry = _mid_ranks(pairs, "y", "ry")
-    ranked = (pairs.join(rx, on=["antibiotic_a", "antibiotic_b", "x"], how="inner")
-                   .join(ry, on=["antibiotic_a", "antibiotic_b", "y"], how="inner"))
-    stats = ranked.groupBy("antibiotic_a", "antibiotic_b").agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.corr("rx", "ry").alias("_rho"),
-        F.min("rx").alias("_rx0"), F.max("rx").alias("_rx1"),
-        F.min("ry").alias("_ry0"), F.max("ry").alias("_ry1"))
-    ok = ((F.col("n_pairs") >= min_pairs) & (F.col("_rx0") < F.col("_rx1"))
-          & (F.col("_ry0") < F.col("_ry1")))
-    off = stats.select("antibiotic_a", "antibiotic_b", "n_pairs",
-                       F.when(ok, F.col("_rho")).alias("rho"))
+    joint = (a.join(b, on="biosample", how="inner").filter(F.col("antibiotic_a") < F.col("antibiotic_b"))
+              .groupBy("antibiotic_a", "antibiotic_b", "x", "y").agg(F.count(F.lit(1)).alias("c")))
+    ranked = joint.select("antibiotic_a", "antibiotic_b", "c", _mid_rank("x").alias("rx"), _mid_rank("y").alias("ry"),
+                          F.sum("c").over(Window.partitionBy("antibiotic_a", "antibiotic_b")).alias("n_pairs"))
+    middle = (F.col("n_pairs") + 1) / 2
+    dx, dy = F.col("rx") - middle, F.col("ry") - middle
+    sums = ranked.groupBy("antibiotic_a", "antibiotic_b", "n_pairs").agg(
+        F.sum(F.col("c") * dx * dy).alias("sxy"), F.sum(F.col("c") * dx * dx).alias("sxx"), F.sum(F.col("c") * dy * dy).alias("syy"))
+    rho = F.try_divide("sxy", F.sqrt(F.col("sxx") * F.col("syy")))
+    off = sums.select("antibiotic_a", "antibiotic_b", "n_pairs", F.when(F.col("n_pairs") >= min_pairs, rho).alias("rho"))
+    off = off.union(off.select("antibiotic_b", "antibiotic_a", "n_pairs", "rho"))
     off = off.withColumn("p_value", F.when(F.col("rho").isNotNull(),
                                            spearman_p_udf(F.col("rho"), F.col("n_pairs").cast("double"))))
     # Drug pairs without a common isolate still get a row.
