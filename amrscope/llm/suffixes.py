@@ -20,10 +20,11 @@ import hashlib
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from amrscope.llm.text import slices
 
@@ -57,13 +58,13 @@ def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
-    """(text index, first window start, windows, key) of each sampled suffix.
+    """(text index, first window start, windows, seed, key) of each sampled
+    suffix: ``seed`` hashes its first bytes, ``key`` all windows of the run.
 
-    ``ends`` are the texts' ends in ``data``. The key's upper half hashes the
-    seed, its lower half all windows of the run."""
-    none = np.zeros(0, np.int64)
+    ``ends`` are the texts' ends in ``data``."""
+    none = (np.zeros(0, np.int64),) * 5
     if len(data) < LENGTH:
-        return none, none, none, none
+        return none
     seeds = rolling_hashes(data, SEED)
     place = np.uint64((1 << 32) - 1)
     least = (seeds & ~place) | np.arange(len(seeds), dtype=np.uint64)
@@ -78,32 +79,32 @@ def sampled_runs(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
     inside = starts + LENGTH <= ends[np.minimum(text, len(ends) - 1)]
     starts, text, at = starts[inside], text[inside], (least[inside] & place).astype(np.int64)
     if not len(starts):
-        return none, none, none, none
+        return none
     first = np.flatnonzero(np.concatenate(([True], (np.diff(at) != 0) | (np.diff(starts) != 1))))
     windows = np.diff(np.append(first, len(starts)))
     # windows weigh by their distance from the seed, so their order counts
     whole = rolling_hashes(data, LENGTH)
     summed = np.add.reduceat(whole[starts] * ((at - starts).astype(np.uint64) * np.uint64(2) + np.uint64(1)), first)
-    key = (seeds[at[first]] & ~place) | (((summed ^ (summed >> np.uint64(31))) * np.uint64(FACTOR)) >> np.uint64(32))
-    return text[first], starts[first], windows, key.view(np.int64)
+    key = (summed ^ (summed >> np.uint64(31))) * np.uint64(FACTOR)
+    return text[first], starts[first], windows, seeds[at[first]].view(np.int64) >> 32, key.view(np.int64)
 
 
 class SuffixLevels:
-    """Sorted arrays of suffix keys with the earliest document and place of
-    each; batches come in ascending order of document. Further places in the
-    earliest document are kept beside them."""
+    """Sorted arrays of suffix keys with the seed, the earliest document and the
+    place of each; batches come in ascending order of document. Further places
+    in the earliest document are kept beside them."""
 
     def __init__(self):
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        self.further: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.levels: list[tuple[np.ndarray, ...]] = []
+        self.further: list[tuple[np.ndarray, ...]] = []
 
-    def add(self, keys: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    def add(self, keys: np.ndarray, seeds: np.ndarray, docs: np.ndarray, places: np.ndarray) -> np.ndarray:
         """The earliest document of each row's key, then index the batch."""
         order = np.argsort(keys, kind="stable")
         new, at = np.unique(keys[order], return_index=True)
-        first, place = docs[order][at], places[order][at]
+        seed, first, place = (column[order][at] for column in (seeds, docs, places))
         known = np.zeros(len(new), bool)
-        for level_keys, level_docs, _ in self.levels:
+        for level_keys, _, level_docs, _ in self.levels:
             spot = np.minimum(np.searchsorted(level_keys, new), len(level_keys) - 1)
             hit = level_keys[spot] == new
             first = np.where(hit, level_docs[spot], first)
@@ -112,9 +113,9 @@ class SuffixLevels:
         further = earliest == docs
         further[order[at[~known]]] = False
         if further.any():
-            self.further.append((keys[further], docs[further], places[further]))
+            self.further.append((keys[further], seeds[further], docs[further], places[further]))
         if not known.all():
-            self.levels.append((new[~known], first[~known], place[~known]))
+            self.levels.append((new[~known], seed[~known], first[~known], place[~known]))
         while len(self.levels) > 1 and 2 * len(self.levels[-1][0]) > len(self.levels[-2][0]):
             self._merge()
         return earliest
@@ -126,30 +127,30 @@ class SuffixLevels:
         self.levels.append(tuple(x[order] for x in merged))
 
     def contested(self) -> tuple[np.ndarray, ...]:
-        """(key, document, place) of all suffixes whose seed has others."""
+        """(seed, document, place) of all suffixes whose seed has others."""
         while len(self.levels) > 1:
             self._merge()
         if not self.levels:
             return (np.zeros(0, np.int64),) * 3
-        keys = self.levels[0][0]
-        same = np.concatenate(([False], np.diff(keys >> 32) == 0, [False]))
-        found = [tuple(x[same[1:] | same[:-1]] for x in self.levels[0])]
+        _, seed, times = np.unique(self.levels[0][1], return_inverse=True, return_counts=True)
+        found = [tuple(column[times[seed] > 1] for column in self.levels[0])]
         for rows in self.further:
             wanted = np.isin(rows[0], found[0][0])
-            found.append(tuple(x[wanted] for x in rows))
-        return tuple(map(np.concatenate, zip(*found)))
+            found.append(tuple(column[wanted] for column in rows))
+        return tuple(map(np.concatenate, zip(*found)))[1:]
 
 
 def _sample(batches):
     for ids, texts in slices(batches, SCAN_BYTES):
         data = np.frombuffer(b"".join(texts), np.uint8)
         ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
-        text, start, windows, key = sampled_runs(data, ends)
+        text, start, windows, seed, key = sampled_runs(data, ends)
         begin = np.concatenate(([0], ends[:-1]))
         tags = np.fromiter((zlib.crc32(t) & 0xFFFFF for t in texts), np.int64, len(texts))
         # tag of the text, offset in it and number of windows in one number
         place = (tags[text] << 43) | ((start - begin[text]) << 6) | windows
-        yield pa.RecordBatch.from_pydict({"key": key, "doc_id": np.array(ids, np.int64)[text], "place": place})
+        yield pa.RecordBatch.from_pydict({"key": key, "seed": seed.astype(np.int32), "doc_id": np.array(ids, np.int64)[text],
+                                          "place": place})
 
 
 def _index(batches):
@@ -157,10 +158,10 @@ def _index(batches):
     held: list[pa.RecordBatch] = []
 
     def settle():
-        keys, docs, places = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(3))
-        repeated = levels.add(keys, docs, places) < docs
-        return pa.RecordBatch.from_pydict({"key": keys[repeated], "doc_id": docs[repeated], "place": places[repeated],
-                                           "settled": np.ones(int(repeated.sum()), bool)})
+        keys, seeds, docs, places = (np.concatenate([b.column(i).to_numpy() for b in held]) for i in range(4))
+        repeated = levels.add(keys, seeds, docs, places) < docs
+        return pa.RecordBatch.from_pydict({"seed": seeds[repeated].astype(np.int32), "doc_id": docs[repeated],
+                                           "place": places[repeated], "settled": np.ones(int(repeated.sum()), bool)})
 
     for batch in batches:
         held.append(batch)
@@ -169,8 +170,8 @@ def _index(batches):
             held = []
     if held:
         yield settle()
-    key, doc, place = levels.contested()
-    yield pa.RecordBatch.from_pydict({"key": key, "doc_id": doc, "place": place, "settled": np.zeros(len(key), bool)})
+    seed, doc, place = levels.contested()
+    yield pa.RecordBatch.from_pydict({"seed": seed.astype(np.int32), "doc_id": doc, "place": place, "settled": np.zeros(len(seed), bool)})
 
 
 def _cut_out(batches):
@@ -181,10 +182,10 @@ def _cut_out(batches):
             text = row["text"]
             for run in row["runs"]:
                 start, windows = (run["place"] >> 6) & ((1 << 37) - 1), run["place"] & 63
-                out.append((run["key"], row["doc_id"], run["place"], text[start:start + windows + LENGTH - 1]))
+                out.append((run["seed"], row["doc_id"], run["place"], text[start:start + windows + LENGTH - 1]))
         columns = list(zip(*out)) or [()] * 4
-        yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]),
-                                          pa.array(columns[3], pa.binary())], names=["key", "doc_id", "place", "bytes"])
+        kinds = (pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], names=["seed", "doc_id", "place", "bytes"])
 
 
 def _compare_windows(batches):
@@ -241,18 +242,18 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str, carry: boo
                         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"),
                         *([F.struct(*others).alias("document")] if others else []))
     extra = whole.columns[2:]
-    suffixes = whole.select("doc_id", "text").mapInArrow(_sample, "key long, doc_id long, place long")
-    (suffixes.repartition(F.shiftright("key", 32)).sortWithinPartitions("doc_id")
-     .mapInArrow(_index, "key long, doc_id long, place long, settled boolean").write.parquet(folder))
+    suffixes = whole.select("doc_id", "text").mapInArrow(_sample, "key long, seed int, doc_id long, place long")
+    (suffixes.repartition("seed").sortWithinPartitions("doc_id")
+     .mapInArrow(_index, "seed int, doc_id long, place long, settled boolean").write.parquet(folder))
     found = spark.read.parquet(folder)
 
     tagged = whole.withColumn("tag", F.crc32("text").bitwiseAND(F.lit(0xFFFFF)))
     tag = F.shiftright("place", 43).alias("tag")
     runs = (found.where("not settled").groupBy("doc_id", tag)
-            .agg(F.collect_set(F.struct("key", "place")).alias("runs")))
+            .agg(F.collect_set(F.struct("seed", "place")).alias("runs")))
     compared = (tagged.join(runs, ["doc_id", "tag"]).select("doc_id", "text", "runs")
-                .mapInArrow(_cut_out, "key long, doc_id long, place long, bytes binary")
-                .repartition(F.shiftright("key", 32)).mapInArrow(_compare_windows, "doc_id long, place long"))
+                .mapInArrow(_cut_out, "seed int, doc_id long, place long, bytes binary")
+                .repartition("seed").mapInArrow(_compare_windows, "doc_id long, place long"))
     cover = (found.where("settled").select("doc_id", "place").union(compared)
              .groupBy("doc_id", tag).agg(F.collect_set("place").alias("places")))
 
@@ -277,15 +278,31 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str, carry: boo
             .mapInArrow(cut, schema))
 
 
+@F.pandas_udf(StringType())
+def _whole_characters(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """What is left of UTF-8 texts without the spans and the characters that
+    these cut apart."""
+    out = []
+    for text, ranges in zip(texts, spans):
+        kept, done = [], 0
+        for start, end in ((r["start"], r["end"]) for r in ranges):
+            while start > done and text[start] & 0xC0 == 0x80:
+                start -= 1
+            while end < len(text) and text[end] & 0xC0 == 0x80:
+                end += 1
+            kept.append(text[done:start])
+            done = end
+        out.append(b"".join([*kept, text[done:]]).decode())
+    return pd.Series(out)
+
+
 def shorten_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with what :func:`remove_repeats` leaves of their texts;
-    ``n_chars``, where there is one, is counted anew. Bytes of a character
-    that was cut apart go, and so do documents without any text left."""
+    ``n_chars``, where there is one, is counted anew. Characters that a cut goes
+    through go whole, and so do documents without any text left."""
     others = [F.col(f"document.{c}").alias(c) for c in docs.columns if c not in ("doc_id", "text")]
-    rows = (remove_repeats(spark, docs, folder, carry=bool(others))
-            .select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"), *others))
-    # a torn character shows as U+FFFD next to the cut
-    rows = rows.withColumn("text", F.replace("text", F.lit("\ufffd"), F.lit(""))).where("text != ''")
+    rows = remove_repeats(spark, docs, folder, carry=bool(others)).select(
+        "doc_id", _whole_characters("text", "spans").alias("text"), *others).where("text != ''")
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(docs.columns)
