@@ -84,7 +84,8 @@ def near_fingerprints(queries: DataFrame, all_rows: DataFrame, radius: int = RAD
     listed = (all_rows.select("fingerprint").distinct().select("fingerprint", F.posexplode(masks).alias("table", "mask"))
               .select("fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("block")))
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint")))
-    return (searched.join(listed, ["table", "block"])
+    # both sides grow with the corpus, so neither may be broadcast
+    return (searched.hint("merge").join(listed.hint("merge"), ["table", "block"])
             .select("query", "fingerprint", distance.alias("distance"))
             .where(F.col("distance") <= radius).distinct())
 
