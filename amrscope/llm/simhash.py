@@ -70,9 +70,9 @@ def likeness(a: str, b: str) -> Column:
 
 
 def near_fingerprints(queries: DataFrame, all_rows: DataFrame, radius: int = RADIUS) -> DataFrame:
-    """(query, fingerprint, distance): every distinct fingerprint of
+    """(query, fingerprint, n, distance): every distinct fingerprint of
     ``all_rows`` within ``radius`` bits of each distinct one of ``queries``,
-    itself included."""
+    itself included, and the number of rows that have it."""
     variants = block_variants(radius)
     numbers = lambda values: f"array({', '.join(f'bigint({v})' for v in values)})"
     masks = F.expr(numbers(m for m, _ in variants))
@@ -81,12 +81,13 @@ def near_fingerprints(queries: DataFrame, all_rows: DataFrame, radius: int = RAD
                 .select("query", F.posexplode(flips).alias("table", "flips"))
                 .select("query", "table", F.explode("flips").alias("flip"))
                 .select("query", "table", F.col("query").bitwiseXOR(F.col("flip")).bitwiseAND(masks[F.col("table")]).alias("block")))
-    listed = (all_rows.select("fingerprint").distinct().select("fingerprint", F.posexplode(masks).alias("table", "mask"))
-              .select("fingerprint", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("block")))
+    listed = (all_rows.groupBy("fingerprint").agg(F.count("*").alias("n"))
+              .select("fingerprint", "n", F.posexplode(masks).alias("table", "mask"))
+              .select("fingerprint", "n", "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("block")))
     distance = F.bit_count(F.col("query").bitwiseXOR(F.col("fingerprint")))
     # both sides grow with the corpus, so neither may be broadcast
     return (searched.hint("merge").join(listed.hint("merge"), ["table", "block"])
-            .select("query", "fingerprint", distance.alias("distance"))
+            .select("query", "fingerprint", "n", distance.alias("distance"))
             .where(F.col("distance") <= radius).distinct())
 
 

@@ -33,6 +33,8 @@ SEED = 16
 SCAN_BYTES = 1 << 20
 # Suffixes that make up one batch of a partition's arrays.
 BATCH_ROWS = 100_000
+# Contested runs whose windows are compared at once, about.
+COMPARED_ROWS = 20_000
 NO_ID = -(1 << 63)
 MASK = (1 << 64) - 1
 FACTOR = 0x9E3779B97F4A7C15
@@ -189,11 +191,23 @@ def _cut_out(batches):
 
 
 def _compare_windows(batches):
-    """Windows of contested runs that an earlier document has too, as runs."""
-    held = [b for b in batches if b.num_rows]
-    if not held:
-        return
-    rows = pa.Table.from_batches(held)
+    """Windows of contested runs that an earlier document has too, as runs.
+    Rows come in order of their seeds; some whole seeds are compared at once."""
+    held = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        held = rows if held is None else pa.concat_tables([held, rows])
+        if len(held) >= COMPARED_ROWS:
+            seeds = held["seed"].to_numpy()
+            whole = int(np.searchsorted(seeds, seeds[-1]))
+            if whole:
+                yield from _repeated_windows(held.slice(0, whole))
+                held = held.slice(whole)
+    if held is not None and len(held):
+        yield from _repeated_windows(held)
+
+
+def _repeated_windows(rows: pa.Table):
     docs, places, parts = rows["doc_id"].to_numpy(), rows["place"].to_numpy(), rows["bytes"].to_pylist()
     hashes = rolling_hashes(np.frombuffer(b"".join(parts), np.uint8), LENGTH)
     windows = places & 63
@@ -253,7 +267,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str, carry: boo
             .agg(F.collect_set(F.struct("seed", "place")).alias("runs")))
     compared = (tagged.join(runs, ["doc_id", "tag"]).select("doc_id", "text", "runs")
                 .mapInArrow(_cut_out, "seed int, doc_id long, place long, bytes binary")
-                .repartition("seed").mapInArrow(_compare_windows, "doc_id long, place long"))
+                .repartition("seed").sortWithinPartitions("seed").mapInArrow(_compare_windows, "doc_id long, place long"))
     cover = (found.where("settled").select("doc_id", "place").union(compared)
              .groupBy("doc_id", tag).agg(F.collect_set("place").alias("places")))
 
