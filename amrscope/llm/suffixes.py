@@ -20,11 +20,10 @@ import hashlib
 import zlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from amrscope.llm.text import slices
 
@@ -243,14 +242,27 @@ def covered_spans(places: list[int]) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str, carry: bool = False) -> DataFrame:
+def whole_characters(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans, widened to take in the UTF-8 characters that they cut apart."""
+    out: list[tuple[int, int]] = []
+    for start, end in spans:
+        while start and text[start] & 0xC0 == 0x80:
+            start -= 1
+        while end < len(text) and text[end] & 0xC0 == 0x80:
+            end += 1
+        out.append((max(start, out[-1][1]) if out else start, end))
+    return out
+
+
+def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str, carry: bool = False,
+                   torn: bool = True) -> DataFrame:
     """One row per document: ``doc_id``, ``text`` (UTF-8 bytes), ``spans``
     (start and end of each removed range) and ``kept`` (what remains).
 
     ``folder`` takes the suffixes found in several places. Null texts are
     empty; a null id counts as the smallest; documents with equal ids do not
     shorten each other. With ``carry``, a struct ``document`` holds the other
-    columns."""
+    columns. Without ``torn``, characters that a range cuts apart go whole."""
     others = [c for c in docs.columns if c not in ("doc_id", "text")] if carry else []
     whole = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"),
@@ -276,6 +288,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str, carry: boo
             texts, kept, spans = batch.column(1).to_pylist(), [], []
             for text, places in zip(texts, batch.column(2).to_pylist()):
                 ranges = covered_spans(places or [])
+                ranges = ranges if torn else whole_characters(text, ranges)
                 edges = [0, *(x for r in ranges for x in r), len(text)]
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
                 spans.append([{"start": a, "end": b} for a, b in ranges])
@@ -292,31 +305,13 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, folder: str, carry: boo
             .mapInArrow(cut, schema))
 
 
-@F.pandas_udf(StringType())
-def _whole_characters(texts: pd.Series, spans: pd.Series) -> pd.Series:
-    """What is left of UTF-8 texts without the spans and the characters that
-    these cut apart."""
-    out = []
-    for text, ranges in zip(texts, spans):
-        kept, done = [], 0
-        for start, end in ((r["start"], r["end"]) for r in ranges):
-            while start > done and text[start] & 0xC0 == 0x80:
-                start -= 1
-            while end < len(text) and text[end] & 0xC0 == 0x80:
-                end += 1
-            kept.append(text[done:start])
-            done = end
-        out.append(b"".join([*kept, text[done:]]).decode())
-    return pd.Series(out)
-
-
 def shorten_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with what :func:`remove_repeats` leaves of their texts;
     ``n_chars``, where there is one, is counted anew. Characters that a cut goes
     through go whole, and so do documents without any text left."""
     others = [F.col(f"document.{c}").alias(c) for c in docs.columns if c not in ("doc_id", "text")]
-    rows = remove_repeats(spark, docs, folder, carry=bool(others)).select(
-        "doc_id", _whole_characters("text", "spans").alias("text"), *others).where("text != ''")
+    rows = remove_repeats(spark, docs, folder, carry=bool(others), torn=False).select(
+        "doc_id", F.col("kept").cast("string").alias("text"), *others).where("text != ''")
     if "n_chars" in docs.columns:
         rows = rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return rows.select(docs.columns)
