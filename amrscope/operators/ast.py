@@ -66,9 +66,3 @@ def clean_ast(raw: DataFrame) -> DataFrame:
     return kept.select(*CLEAN_AST_COLUMNS)
 
 
-def binarize_phenotype(df: DataFrame, col: str = "resistance_phenotype",
-                       out: str = "binary_class") -> DataFrame:
-    """resistant/intermediate -> 'non-susceptible', susceptible kept, others dropped."""
-    return (df.withColumn(out, F.when(F.col(col).isin("resistant", "intermediate"), F.lit("non-susceptible"))
-                               .when(F.col(col) == "susceptible", F.lit("susceptible")))
-              .filter(F.col(out).isNotNull()))

@@ -48,8 +48,11 @@ def export_cohort(spark: SparkSession, base_dir: str, species: str = "Escheria c
 
 
 def pending_downloads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The genomes still to download."""
-    return _written(genomes.pending_downloads(spark, base_dir), f"{out_dir or output_path(spark, 'downloads')}/pending")
+    """The genomes still to download, also as a list of one accession per line."""
+    out = out_dir or output_path(spark, "downloads")
+    pending = _written(genomes.pending_downloads(spark, base_dir), f"{out}/pending")
+    pending.select(KEY).write.text(f"{out}/pending_accessions")
+    return pending
 
 
 def download_status_report(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
