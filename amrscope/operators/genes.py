@@ -27,6 +27,14 @@ def _symbol_and_type(hits: DataFrame):
     return symbol, etype
 
 
+def named_hits(hits: DataFrame) -> DataFrame:
+    """Hit rows of every element type that have a gene name, with ``gene_raw``
+    and ``gene`` added."""
+    return (hits.withColumn("gene_raw", trimmed(_symbol_and_type(hits)[0]))
+                .withColumn("gene", normalized_gene(F.col("gene_raw")))
+                .filter(F.col("gene").isNotNull() & (F.col("gene") != "")))
+
+
 def resistance_hits(hits: DataFrame) -> DataFrame:
     """Hit rows of resistance elements with ``gene_raw`` and ``gene`` added.
 
@@ -34,13 +42,8 @@ def resistance_hits(hits: DataFrame) -> DataFrame:
     the newer ``element_symbol/type`` columns.  Rows whose type is set and
     is not AMR or POINT are dropped; rows with no gene name are dropped.
     """
-    symbol, etype = _symbol_and_type(hits)
-    return (hits.withColumn("_type", etype)
-                .filter(F.col("_type").isNull() | F.col("_type").isin(*RESISTANCE_TYPES))
-                .withColumn("gene_raw", trimmed(symbol))
-                .withColumn("gene", normalized_gene(F.col("gene_raw")))
-                .filter(F.col("gene").isNotNull() & (F.col("gene") != ""))
-                .drop("_type"))
+    etype = _symbol_and_type(hits)[1]
+    return named_hits(hits.filter(etype.isNull() | etype.isin(*RESISTANCE_TYPES)))
 
 
 def load_gene_hits(hits: DataFrame) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from amrscope.functions.numeric import median_of
+from amrscope.functions.text import normalized_phenotype
 from amrscope.operators.ast import first_per_key
+from amrscope.operators.labels import R, S
 
 # Characters trimmed from request lines.
 LINE_TRIM = " \t"
@@ -122,3 +124,38 @@ def finder_run_report(final: DataFrame) -> DataFrame:
         F.bround(F.lit(100.0) * (F.col("n_done") + F.col("n_cached")) / F.col("n_genomes"), 1))
     return agg.select("n_genomes", "n_done", "n_cached", "n_failed", success.alias("success_pct"),
                       "failed", "median_genes", F.col("min_genes").cast("int"), F.col("max_genes").cast("int"))
+
+
+def trace_genomes(requested: DataFrame, downloads: DataFrame, usable: DataFrame, runs: DataFrame, pending: DataFrame,
+                  links: DataFrame, tests: DataFrame) -> DataFrame:
+    """``assembly_accession, lost_at, reason, n_drugs`` of each requested genome.
+
+    ``lost_at`` is the first stage that a genome fails: 'download' without a
+    usable file, 'search' while its gene-finder run is pending, 'label' without
+    a drug whose results agree. ``n_drugs`` counts these drugs even if the genome
+    was lost before. Each input is reduced to one row per genome first.
+    """
+    key = "assembly_accession"
+    genomes = requested.select(key).distinct()
+    tried = latest_rows(downloads, [key], "logged_at", ["status"], ["status"])
+    ran = runs.groupBy(F.col("accession").alias(key)).agg(F.max_by("stderr", F.struct("finished_at", "run_id")).alias("stderr"))
+    known = links.join(genomes, key, "left_semi")
+    result = normalized_phenotype("resistance_phenotype")
+    results = (tests.select("biosample", "antibiotic", result.alias("result")).where(F.col("result").isin(R, S))
+               .join(known, "biosample").groupBy(key, "antibiotic").agg(F.min("result").alias("lo"), F.max("result").alias("hi"))
+               .groupBy(key).agg(F.count_if(F.col("lo") == F.col("hi")).alias("n_drugs")))
+
+    def marked(df: DataFrame, name: str) -> DataFrame:
+        return df.select(key).distinct().withColumn(name, F.lit(True))
+
+    facts = genomes.join(tried, key, "left").join(ran.withColumn("ran", F.lit(True)), key, "left").join(results, key, "left")
+    for df, name in ((usable, "usable"), (pending, "pending"), (known, "linked")):
+        facts = facts.join(marked(df, name), key, "left")
+    lost_at = (F.when(F.col("usable").isNull(), "download").when(F.col("pending"), "search")
+               .when(F.coalesce("n_drugs", F.lit(0)) == 0, "label"))
+    no_file = (F.when(F.col("status").isNull(), "never tried").when(F.col("status") == "OK", "no usable file").otherwise(F.col("status")))
+    no_search = F.when(F.col("ran").isNull(), "never run").otherwise(F.col("stderr"))
+    no_label = (F.when(F.col("linked").isNull(), "no isolate").when(F.col("n_drugs").isNull(), "no clear test")
+                .otherwise("conflicting tests"))
+    reason = F.when(F.col("lost_at") == "download", no_file).when(F.col("lost_at") == "search", no_search).when(F.col("lost_at") == "label", no_label)
+    return facts.withColumn("lost_at", lost_at).select(key, "lost_at", reason.alias("reason"), F.coalesce("n_drugs", F.lit(0)).alias("n_drugs"))

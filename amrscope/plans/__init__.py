@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from importlib import resources
 
-AREAS = ("cohort", "genomes", "statistics", "evaluation", "splits", "streams", "modelling", "raw_files")
+AREAS = ("cohort", "genomes", "statistics", "evaluation", "splits", "streams", "modelling", "raw_files",
+         "surveillance", "gene_context")
 
 
 def reference_sql() -> dict[str, str]:

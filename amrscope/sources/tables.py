@@ -23,3 +23,9 @@ def require_columns(df: DataFrame, required: Iterable[str], what: str = "input")
     if missing:
         raise MissingColumnsError(f"{what} lacks required columns: {', '.join(missing)}")
     return df
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet and return it read back, cut from its lineage."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
