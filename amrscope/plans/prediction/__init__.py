@@ -1,5 +1,5 @@
-"""What genes say about resistance beyond one drug's benchmark: antibiograms of
-untested genomes, drivers among the genes a model ranks, and how much a model
+"""What genes say about resistance beyond one drug's benchmark: antibiograms and
+MICs of untested genomes, drivers among the genes a model ranks, and how much a model
 loses on unfamiliar genomes."""
 
 from __future__ import annotations
@@ -7,7 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from amrscope.functions.mic import log2_bin
 from amrscope.models.grouped_bayes import grouped_scores, with_folds
+from amrscope.models.grouped_ridge import grouped_predictions
 from amrscope.operators import evaluation as ev
 from amrscope.operators.labels import encode_drug_labels
 from amrscope.plans.cohort import attach_assemblies
@@ -65,6 +67,37 @@ def predicted_antibiograms(spark: SparkSession, base_dir: str, min_n: int = 30,
                          F.when(F.col("prob") >= 0.5, 1).otherwise(0).alias("y_pred"))
 
 
+def predicted_mic(spark: SparkSession, base_dir: str, min_n: int = 30, k: int = 5, seed: int = 42,
+                  out_dir: str | None = None) -> DataFrame:
+    """Expected log2 MIC of every searched genome for every drug, from its genes.
+
+    ``measured`` is the mean MIC bin of the genome's own tests; such a genome is
+    predicted by a model that has not seen it. ``within_one`` tells whether both
+    differ by one two-fold dilution at most. Drugs with fewer than ``min_n``
+    measured genomes have no model. Below ``out_dir``: ``accuracy``, each drug's
+    share of genomes within one dilution, and ``skipped`` drugs.
+    """
+    out = out_dir or output_path(spark, "predicted-mic")
+    genomes = _kept(searched_genomes(spark, base_dir), f"{out}/genomes")
+    genes = gene_prevalence(spark, base_dir).where("kept").select("gene")
+    pairs = _kept(presence_pairs(spark, base_dir).join(genes, "gene", "left_semi"), f"{out}/genes")
+    tests = attach_assemblies(spark, base_dir).where("mic_mg_l is not null").join(genomes, KEY, "left_semi")
+    measured = _kept(tests.groupBy(F.col("antibiotic").alias("group"), KEY).agg(F.avg(log2_bin("mic_mg_l", "measurement_sign")).alias("value")),
+                     f"{out}/measured")
+
+    sizes = measured.groupBy(F.col("group").alias("antibiotic")).agg(F.count("*").alias("n"))
+    tested = read_table(spark, base_dir, "ast_records").select("antibiotic").distinct()
+    drugs = _kept(tested.join(sizes, "antibiotic", "left").select("antibiotic", F.coalesce("n", F.lit(0)).alias("n_measured")), f"{out}/drugs")
+    drugs.where(F.col("n_measured") < min_n).write.parquet(f"{out}/skipped")
+    modelled = measured.join(drugs.where(F.col("n_measured") >= min_n).select(F.col("antibiotic").alias("group")), "group", "left_semi")
+    rows = grouped_predictions(modelled, pairs, genomes, k, seed)
+    result = _kept(rows.select(F.col("group").alias("antibiotic"), KEY, F.col("value").alias("measured"), "predicted",
+                               (F.abs(F.col("predicted") - F.col("value")) <= 1).alias("within_one")), f"{out}/predictions")
+    result.where("measured is not null").groupBy("antibiotic").agg(
+        F.count("*").alias("n_measured"), F.avg(F.col("within_one").cast("int")).alias("share_within_one")).write.parquet(f"{out}/accuracy")
+    return result
+
+
 def generalisation_gap(spark: SparkSession, base_dir: str, drug: str = "tobraxin") -> DataFrame:
     """How well one model does on test genomes drawn at random, and on genomes
     of other genera, years, countries and sources than it was fitted on.
