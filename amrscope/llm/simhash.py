@@ -4,8 +4,8 @@ radius, in DataFrame functions only.
 Every word votes with its hash, weighted by its length so that short function
 words hardly count; a fingerprint bit is set where the votes for it outweigh
 those against. For the search, the 64 bits are cut into three blocks: where two
-fingerprints differ in at most eleven bits, they differ in at most three bits
-of one block. Each searched fingerprint looks up all such variants of its
+fingerprints differ in at most seven bits, they differ in at most two bits of
+one block. Each searched fingerprint looks up all such variants of its
 blocks.
 """
 
@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BITS = 64
-# Texts that share four fifths of their five-word shingles differ in up to eleven bits.
-RADIUS = 11
+# Of different texts that share four fifths of their five-word shingles, 92 to 95
+# in a hundred differ in at most seven bits; with six it was 90.
+RADIUS = 7
 BLOCKS = 3
 MAX_WEIGHT = 16
 # Documents of one ordering range, about, and the most ranges.

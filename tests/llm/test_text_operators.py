@@ -248,7 +248,9 @@ def test_near_fingerprints_are_all_found(spark):
     rows = spark.createDataFrame([(x,) for x in prints], "fingerprint long")
     distance = lambda a, b: ((a ^ b) & (2 ** 64 - 1)).bit_count()
     want = {(a, b, distance(a, b)) for a in prints for b in prints if distance(a, b) <= 11}
-    assert set(map(tuple, simhash.near_fingerprints(rows, rows).drop("n").collect())) == want
+    assert set(map(tuple, simhash.near_fingerprints(rows, rows, 11).drop("n").collect())) == want
+    usual = {x for x in want if x[2] <= simhash.RADIUS}
+    assert set(map(tuple, simhash.near_fingerprints(rows, rows).drop("n").collect())) == usual
     close = {x for x in want if x[2] <= 3}
     assert set(map(tuple, simhash.near_fingerprints(rows, rows, 3).drop("n").collect())) == close
 
