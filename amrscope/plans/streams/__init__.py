@@ -14,14 +14,15 @@ from amrscope.streaming.ast_stream import ingest_stream_once
 from amrscope.streaming.hits_stream import presence_stream_once
 
 
-def table_stream(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
+def table_stream(spark: SparkSession, base_dir: str, name: str, max_bytes: int = 4 << 30) -> DataFrame:
     """A file stream over ``<base_dir>/<name>.parquet``, one file or a folder
-    of part files (picked up as they appear, ``max_files`` per micro-batch)."""
+    of part files (picked up as they appear, about ``max_bytes`` per
+    micro-batch: each batch commits all state, however few its rows are)."""
     path = f"{base_dir.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     # as a pattern, the path may name a single file as well as a folder
     pattern = f"{path.removesuffix('t')}[t]"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(pattern)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_bytes).parquet(pattern)
 
 
 def ast_records_stream(spark: SparkSession, base_dir: str, run_dir: str | None = None) -> DataFrame:

@@ -98,3 +98,16 @@ def test_stream_reads_a_folder_of_part_files_and_resumes(spark, root, workdir):
         table.where(F.crc32("biosample") % 2 == part).coalesce(1).write.mode("append").parquet(f"{base}/ast_records.parquet")
         got = ast_records_stream(spark, base, run)
         assert sorted(map(repr, got.collect())) == sorted(map(repr, ingest_ast_records(spark, base).collect()))
+
+
+def _batches_of_small_files(spark, root, workdir, name, job):
+    rows = spark.read.parquet(os.path.join(root, "sf0.001", f"{name}.parquet"))
+    rows.repartition(4).write.parquet(f"{workdir}/tables/{name}.parquet")
+    job(spark, f"{workdir}/tables", f"{workdir}/run")
+    return sorted(d for d in os.listdir(f"{workdir}/run/table") if d.startswith("batch_id="))
+
+
+def test_small_files_of_tests_share_a_batch(spark, root, workdir):
+    from amrscope.plans.streams import ast_records_stream
+
+    assert _batches_of_small_files(spark, root, workdir, "ast_records", ast_records_stream) == ["batch_id=0"]
