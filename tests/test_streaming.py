@@ -111,3 +111,9 @@ def test_small_files_of_tests_share_a_batch(spark, root, workdir):
     from amrscope.plans.streams import ast_records_stream
 
     assert _batches_of_small_files(spark, root, workdir, "ast_records", ast_records_stream) == ["batch_id=0"]
+
+
+def test_small_files_of_hits_share_a_batch(spark, root, workdir):
+    from amrscope.plans.streams import gene_hits_stream
+
+    assert _batches_of_small_files(spark, root, workdir, "gene_hits", gene_hits_stream) == ["batch_id=0"]
