@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from amrscope.llm.jaccard import Parts
+from amrscope.llm.jaccard import Parts, link_documents
 
 
 def _keys(percent, sets):
@@ -35,3 +35,12 @@ def test_frequent_shingles_do_not_bring_sets_together():
     keys = _keys(90, sets)
     met = sum(bool(keys[i] & keys[j]) for i in range(200) for j in range(i))
     assert met < 20
+
+
+def test_links_count_other_sets_once(spark, workdir):
+    words = [f"w{i}" for i in range(100)]
+    near = lambda last: " ".join(words + [last])
+    rows = [(1, near("a")), (1, near("a")), (2, near("a")), (3, near("b")), (3, near("b")), (4, near("c")), (5, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {tuple(r) for r in link_documents(spark, docs, f"{workdir}/a", width=5, percent=80).collect()}
+    assert got == {(1, 97, 1, 2), (2, 97, 1, 2), (3, 97, 1, 2), (4, 97, 1, 2), (5, 1, 5, 0)}
