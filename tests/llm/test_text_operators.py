@@ -360,6 +360,30 @@ def test_quality_counts_and_verdict(spark, docs, nothing):
     assert quality.repeated_words(b"a b c x a b c y".split()) == 6
 
 
+def test_quality_is_learned_from_whole_texts(spark):
+    # made up for the test: documents differ after 70 equal lines
+    same = "\n".join(f"line {i} says the same in every text." for i in range(70))
+    good, junk = "\n".join(["more of the same."] * 30), "\n".join(["buy $$$ now"] * 200)
+    made = spark.createDataFrame([(i, f"{same}\n{good if i % 2 else junk}") for i in range(40)] + [(41, None)], "doc_id long, text string")
+    field = quality.fit_quality_field(made, spark.createDataFrame([(i, i % 2) for i in range(42)], "doc_id long, quality int"))
+    shares = {r.doc_id: r.content_share for r in quality.judge_quality(made, field).collect()}
+    assert min(shares[i] for i in range(1, 40, 2)) > 0.9 and max(shares[i] for i in range(0, 40, 2)) < 0.6
+
+
+def test_quality_without_labels(spark, nothing):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert not quality.fit_quality_field(nothing, labels)[0].any()
+
+
+def test_likelihood_of_labelled_lines_has_the_right_gradient():
+    rng = np.random.default_rng(3)
+    lines, y, scale = [rng.random((n, quality.N_FEATURES)) for n in (1, 4, 7)], np.array([0, 1, 1]), np.array([0.5, 0.25])
+    theta = rng.normal(size=2 * quality.N_FEATURES + 4)
+    value = lambda t: quality._likelihood(lines, y, t, scale)
+    for k, step in enumerate(np.eye(len(theta)) * 1e-6):
+        assert (value(theta + step)[0] - value(theta - step)[0]) / 2e-6 == pytest.approx(value(theta)[1 + k], abs=1e-6)
+
+
 def test_viterbi_finds_the_best_path():
     rng = np.random.default_rng(1)
     for _ in range(50):
