@@ -8,18 +8,20 @@ from pyspark.sql import functions as F
 from amrscope.operators.genes import resistance_hits
 from amrscope.streaming.upsert import ensure_state_store, read_upserted, run_to_end, upsert_sink
 
-KEYS = ["assembly_accession", "gene"]
+GENOME = "assembly_accession"
+KEYS = [GENOME, "gene"]
 HIT_ID = ["contig_id", "start", "stop"]
 COLUMNS = ["assembly_accession", "gene", "n_hits"]
 
 
 def presence_counts(hits: DataFrame) -> DataFrame:
-    """Distinct hits per (genome, gene).  Re-delivered rows are dropped by a
-    streaming de-duplication before counting, so a file read twice changes
-    nothing."""
-    named = resistance_hits(hits).select(*KEYS, *HIT_ID)
-    return (named.dropDuplicates(KEYS + HIT_ID)
-                 .groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_hits")))
+    """Distinct hits per (genome, gene), for all genes of every genome that a
+    batch has hits of.  The state holds one row per genome, with its distinct
+    hits, so a file read twice changes nothing."""
+    known = resistance_hits(hits).groupBy(GENOME).agg(F.collect_set(F.struct("gene", *HIT_ID)).alias("hits"))
+    genes = F.explode(F.array_distinct("hits.gene")).alias("gene")
+    return known.select(GENOME, "hits", genes).select(
+        *KEYS, F.size(F.filter("hits", lambda h: h["gene"] == F.col("gene"))).cast("bigint").alias("n_hits"))
 
 
 def start_hits_stream(spark: SparkSession, source: DataFrame, table_dir: str, checkpoint_dir: str,

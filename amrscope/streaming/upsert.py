@@ -23,16 +23,13 @@ def read_upserted(spark: SparkSession, table_dir: str, keys: Sequence[str], colu
     """Current table: each key's row from its latest batch.
 
     Keys are unique within a batch (the upstream aggregation emits one row
-    per changed key), so ``max(batch_id)`` per key picks one row; this is a
-    plain aggregate + join, not a window over a key.
+    per changed key), so the columns of the greatest ``batch_id`` are one row's;
+    this is one aggregate, not a window over a key.  Keys may be NULL (a missing
+    phenotype is a key value).
     """
     log = spark.read.parquet(table_dir)
-    latest = log.groupBy(*keys).agg(F.max(BATCH_COL).alias("_latest"))
-    latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_latest")
-    # Keys may be NULL (a missing phenotype is a key value), so match null-safely.
-    cond = [log[k].eqNullSafe(latest[f"_k_{k}"]) for k in keys]
-    cur = log.join(latest, on=cond, how="inner").filter(F.col(BATCH_COL) == F.col("_latest"))
-    return cur.select(*columns)
+    latest = [F.max_by(c, BATCH_COL).alias(c) for c in columns if c not in keys]
+    return log.groupBy(*keys).agg(*latest).select(*columns)
 
 
 def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], columns: Sequence[str],

@@ -117,3 +117,15 @@ def test_small_files_of_hits_share_a_batch(spark, root, workdir):
     from amrscope.plans.streams import gene_hits_stream
 
     assert _batches_of_small_files(spark, root, workdir, "gene_hits", gene_hits_stream) == ["batch_id=0"]
+
+
+def test_hits_stream_keeps_one_state_row_per_genome(spark, workdir):
+    from amrscope.streaming.hits_stream import start_hits_stream
+
+    rows = [(f"G{i % 3}", f"c{i}", i, i + 9, f"gene{i % 5}", None, "AMR", None) for i in range(60)]
+    _write(spark, rows, HITS, f"{workdir}/src/p0")
+    query = start_hits_stream(spark, _stream(spark, f"{workdir}/src/*", HITS), f"{workdir}/table", f"{workdir}/ckpt")
+    query.awaitTermination()
+    assert [o.numRowsTotal for p in query.recentProgress for o in p.stateOperators] == [3]
+    got = read_upserted(spark, f"{workdir}/table", ["assembly_accession", "gene"], ["assembly_accession", "gene", "n_hits"])
+    assert sorted(map(tuple, got.collect())) == [(f"G{i}", f"gene{k}", 4) for i in range(3) for k in range(5)]
