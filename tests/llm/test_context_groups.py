@@ -18,3 +18,17 @@ def test_trees_hold_some_groups_at_a_time():
     # the same chances as from all groups together
     whole = context_tree.BitTrees(strings, times.astype(float), 2).chance_of_one()
     assert np.allclose(np.concatenate([tree.chance_of_one() for _, tree in found]), whole)
+
+
+def test_lists_are_added_up_by_whole_groups_within_the_limit():
+    made_up = [b" ".join(b"%d" % (i * i * k) for i in range(400)) for k in (3, 7, 11)]
+    lists = [np.unique(context_tree.text_strings([text])[0], return_counts=True) for text in made_up]
+    strings, times = map(list, zip(*lists))
+    whole = context_tree.add_up(strings, times)
+    parts = list(context_tree.add_up_groups(strings, times, 500))
+    assert len(parts) > 3
+    assert max(len(own) for own, _ in parts) < len(whole[0]) / 2
+    for k in range(2):
+        assert np.array_equal(np.concatenate([part[k] for part in parts]), whole[k])
+    groups = [set((own >> context_tree.GROUP_SHIFT).tolist()) for own, _ in parts]
+    assert sum(map(len, groups)) == len(set().union(*groups))
